@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statforge.operators.daily import LOG_OF_SOURCE, SOURCES_OF, metric
 from statforge.plans import report as report_plans
-from statforge.plans.spans import data_span
-from statforge.schemas import LOG_NAMES
+from statforge.operators import stat_views as views
+from statforge.operators import upsert as up
+from statforge.plans.spans import data_span, latest_date
+from statforge.schemas import EVENT_LOGS, LOG_NAMES
+from statforge.sources import stats_store as store
 from statforge.sources.logs import read_log, read_logs
 from statforge.sources.logs import scan_logs as scan_logs_op
 
@@ -149,3 +152,71 @@ def scan_logs(spark: SparkSession, folder: str) -> DataFrame:
 def read_one(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
     """One log with declared types; see :func:`statforge.sources.logs.read_log`."""
     return read_log(spark, folder, name, columns)
+
+
+# Statistics-table queries. The stored table is ``game_stat.parquet`` in the
+# same folder; they are read-only and return what a merge would write.
+
+
+def read_game_stat(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored statistics table of a folder, with declared types."""
+    return store.conform(spark.read.parquet(f"{folder.rstrip('/')}/game_stat.parquet"))
+
+
+def rerun_time(stats: DataFrame) -> dt.datetime:
+    """The 06:00 run that re-measures the latest stored day."""
+    return report_run_time(latest_date(stats, "created_date") + dt.timedelta(days=1))
+
+
+def _rerun_inputs(spark: SparkSession, folder: str):
+    stats = read_game_stat(spark, folder)
+    now = rerun_time(stats)
+    incoming = report_plans.daily_report(spark, read_logs(spark, folder), now)
+    return stats, incoming, now
+
+
+def scan_stats_for_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored row of the latest stored day."""
+    stats = read_game_stat(spark, folder)
+    return store.scan_stats_for_day(stats, latest_date(stats, "created_date"))
+
+
+def join_on_stat_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows and the rerun's report rows sharing a key, old and new values side by side."""
+    stats, incoming, _ = _rerun_inputs(spark, folder)
+    return up.join_on_stat_key(stats, incoming)
+
+
+def semi_join_existing(spark: SparkSession, folder: str) -> DataFrame:
+    """The rerun's report rows whose key is already stored."""
+    stats, incoming, _ = _rerun_inputs(spark, folder)
+    return up.semi_join_existing(incoming, stats)
+
+
+def anti_join_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """The rerun's report rows whose key is not stored."""
+    stats, incoming, _ = _rerun_inputs(spark, folder)
+    return up.anti_join_missing(incoming, stats)
+
+
+def insert_missing_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The rerun's rows to insert, stamped with the run time."""
+    stats, incoming, now = _rerun_inputs(spark, folder)
+    return up.insert_missing_stats(stats, incoming, now)
+
+
+def update_matched_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows the rerun replaces, with new values, stamped with the run time."""
+    stats, incoming, now = _rerun_inputs(spark, folder)
+    return up.update_matched_stats(stats, incoming, now)
+
+
+def game_stat_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored totals as one row per day with a column per statistic."""
+    return views.game_stat_wide(read_game_stat(spark, folder))
+
+
+def stale_stat_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored days that rows arriving after their write have made stale."""
+    logs = {n: read_log(spark, folder, n, ["log_time", "recv_time"]) for n in EVENT_LOGS}
+    return views.stale_stat_days(read_game_stat(spark, folder), logs)
