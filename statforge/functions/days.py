@@ -29,12 +29,6 @@ def date_lit(value: dt.date) -> Column:
     return F.expr(f"DATE '{value.isoformat()}'")
 
 
-def interval_lit(delta: dt.timedelta) -> Column:
-    """A day-time interval literal of ``delta``, in microseconds."""
-    micros = (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
-    return F.expr(f"make_dt_interval(0, 0, 0, {micros / 1_000_000:.6f})")
-
-
 def as_date(value: dt.date | str) -> dt.date:
     """Accepts a date, a datetime (its date) or ISO text."""
     if isinstance(value, str):
@@ -108,3 +102,19 @@ def day_of(col: str | Column) -> Column:
     """The date of a zone-less timestamp."""
     c = F.col(col) if isinstance(col, str) else col
     return F.to_date(c)
+
+
+# Largest number of rows a per-day result may have to be broadcast to a join:
+# such a result has at most a fixed number of rows per requested day, so its
+# size is known before the job runs.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is bounded by ``max_rows`` within the limit."""
+    return F.broadcast(df) if max_rows <= BROADCAST_MAX_ROWS else df
+
+
+def n_days(first_day: dt.date, last_day: dt.date) -> int:
+    """Number of days in ``[first_day, last_day]``."""
+    return (as_date(last_day) - as_date(first_day)).days + 1

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statforge.operators.daily import LOG_OF_SOURCE, SOURCES_OF, metric
 from statforge.plans import report as report_plans
+from statforge.operators import activity, anomalies, approx, ccu, cohorts, devices, quality, sessions
+from statforge.operators import monetization as money
 from statforge.operators import stat_views as views
 from statforge.operators import upsert as up
 from statforge.plans.spans import data_span, latest_date
@@ -220,3 +222,235 @@ def stale_stat_days(spark: SparkSession, folder: str) -> DataFrame:
     """Stored days that rows arriving after their write have made stale."""
     logs = {n: read_log(spark, folder, n, ["log_time", "recv_time"]) for n in EVENT_LOGS}
     return views.stale_stat_days(read_game_stat(spark, folder), logs)
+
+
+# Analytics over the logs. Each runs over the span of the logs it reads.
+
+_EVENT_COLUMNS = {
+    "signup_log": ["log_idx", "log_time", "recv_time", "account_idx", "device_key", "location", "app_store"],
+    "login_log": ["log_idx", "log_time", "recv_time", "account_idx", "location", "app_store", "device_key"],
+    "logout_log": ["log_idx", "log_time", "recv_time", "account_idx", "play_time_sec", "location", "app_store"],
+    "purchase_cash_log": ["log_idx", "log_time", "recv_time", "account_idx", "product_code", "real_price",
+                          "location", "app_store"],
+    "withdrawal_log": ["log_idx", "log_time", "recv_time", "account_idx", "log_type"],
+    "daily_unique_login": ["login_date", "account_idx"],
+    "ccu_log": ["ccu_time", "world_id", "ccu_count"],
+    "effective_signup_log": ["account_idx", "create_time"],
+}
+
+
+def _full(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    return {n: read_log(spark, folder, n, _EVENT_COLUMNS[n]) for n in names}
+
+
+def _spanned(spark: SparkSession, folder: str, *names: str):
+    logs = _full(spark, folder, *names)
+    first, last = data_span(logs)
+    return logs, first, last
+
+
+def device_signup_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Signup rows per device key and day."""
+    logs, first, last = _spanned(spark, folder, "signup_log")
+    return devices.device_signup_counts(logs["signup_log"], first, last)
+
+
+def segment_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily signups, payers, revenue, play time and logins by location and store."""
+    logs, first, last = _spanned(spark, folder, "signup_log", "purchase_cash_log", "logout_log", "login_log")
+    return money.segment_daily_report(spark, logs, first, last)
+
+
+def dau_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct accounts logging in per day by location and store."""
+    logs, first, last = _spanned(spark, folder, "login_log")
+    return money.dau_by_segment(logs["login_log"], first, last)
+
+
+def monetization_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per active and per paying account, and the paying share, per day."""
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log", "daily_unique_login")
+    return money.monetization_daily(spark, logs, first, last)
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and monthly active accounts and stickiness per day."""
+    logs, first, last = _spanned(spark, folder, "daily_unique_login")
+    return activity.rolling_active_users(spark, logs["daily_unique_login"], first, last)
+
+
+def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins, accounts and revenue for every hour of each day."""
+    logs, first, last = _spanned(spark, folder, "login_log", "purchase_cash_log")
+    return activity.hourly_activity(spark, logs["login_log"], logs["purchase_cash_log"], first, last)
+
+
+def ccu_by_world_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, peak and peak time of concurrency per world and day."""
+    logs, first, last = _spanned(spark, folder, "ccu_log")
+    return ccu.ccu_by_world_daily(logs["ccu_log"], first, last)
+
+
+def ccu_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Concurrency by hour of day over all logged days."""
+    logs, first, last = _spanned(spark, folder, "ccu_log")
+    return ccu.ccu_hourly_profile(logs["ccu_log"], first, last)
+
+
+def peak_ccu_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """All samples reaching their day's peak."""
+    logs, first, last = _spanned(spark, folder, "ccu_log")
+    return ccu.peak_ccu_samples(logs["ccu_log"], first, last)
+
+
+def ccu_sample_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of more than an hour without samples, per world."""
+    return ccu.ccu_sample_gaps(_full(spark, folder, "ccu_log")["ccu_log"])
+
+
+def refund_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds, free rows and price-less rows per day."""
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log")
+    return money.refund_summary(spark, logs["purchase_cash_log"], first, last)
+
+
+def product_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, revenue and buyers per product and day."""
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log")
+    return money.product_mix_daily(logs["purchase_cash_log"], first, last)
+
+
+def top_spenders(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 accounts that spent most over all logged days."""
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log")
+    return money.top_spenders(logs["purchase_cash_log"], first, last)
+
+
+def whale_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of revenue from the top one percent of payers over all logged days."""
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log")
+    return money.whale_revenue_share(logs["purchase_cash_log"], first, last)
+
+
+def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence of each signup cohort 1, 3, 7, 14 and 30 days later."""
+    logs, first, last = _spanned(spark, folder, "signup_log")
+    presence = _full(spark, folder, "daily_unique_login")["daily_unique_login"]
+    return cohorts.signup_cohort_retention(logs["signup_log"], presence, first, last)
+
+
+def cohort_revenue_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each signup cohort within 1, 7 and 30 days."""
+    logs, first, last = _spanned(spark, folder, "signup_log")
+    purchases = _full(spark, folder, "purchase_cash_log")["purchase_cash_log"]
+    return cohorts.cohort_revenue_ltv(logs["signup_log"], purchases, first, last)
+
+
+def first_purchase_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """First paid purchase after signup, per account."""
+    logs = _full(spark, folder, "signup_log", "purchase_cash_log")
+    return cohorts.first_purchase_latency(logs["signup_log"], logs["purchase_cash_log"])
+
+
+def effective_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort accounts that created a character, and within a day."""
+    logs, first, last = _spanned(spark, folder, "signup_log")
+    chars = _full(spark, folder, "effective_signup_log")["effective_signup_log"]
+    return cohorts.effective_conversion(logs["signup_log"], chars, first, last)
+
+
+def reactivated_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts back after a week away, per day."""
+    logs, first, last = _spanned(spark, folder, "daily_unique_login")
+    return activity.reactivated_users(spark, logs["daily_unique_login"], first, last)
+
+
+def churned_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts last present on each day and away for at least 14 days."""
+    logs, first, last = _spanned(spark, folder, "daily_unique_login")
+    return activity.churned_users(logs["daily_unique_login"], first, last)
+
+
+def presence_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence table against login log, per day."""
+    logs, first, last = _spanned(spark, folder, "daily_unique_login", "login_log")
+    return activity.presence_reconciliation(spark, logs["daily_unique_login"], logs["login_log"], first, last)
+
+
+def login_frequency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts per number of logins, per day."""
+    logs, first, last = _spanned(spark, folder, "login_log")
+    return activity.login_frequency_histogram(logs["login_log"], first, last)
+
+
+def withdrawn_still_active(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with a standing closure that logged in after it."""
+    logs = _full(spark, folder, "withdrawal_log", "login_log")
+    return devices.withdrawn_still_active(logs["withdrawal_log"], logs["login_log"])
+
+
+def multi_account_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices on which three or more accounts signed up."""
+    return devices.multi_account_devices(_full(spark, folder, "signup_log")["signup_log"])
+
+
+def device_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts linked through shared devices."""
+    logs = _full(spark, folder, "signup_log", "login_log")
+    return devices.device_account_clusters(logs["signup_log"], logs["login_log"])
+
+
+def session_pairing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each login with the same account's following logout."""
+    logs = _full(spark, folder, "login_log", "logout_log")
+    return sessions.session_pairing(logs["login_log"], logs["logout_log"])
+
+
+def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per length band and login day."""
+    logs, first, last = _spanned(spark, folder, "login_log")
+    pairs = sessions.session_pairing(logs["login_log"], _full(spark, folder, "logout_log")["logout_log"])
+    return sessions.session_length_histogram(pairs, first, last)
+
+
+def play_time_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Logouts and seconds played per account and day."""
+    logs, first, last = _spanned(spark, folder, "logout_log")
+    return sessions.play_time_by_account(logs["logout_log"], first, last)
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct accounts logging in per day."""
+    logs, first, last = _spanned(spark, folder, "login_log")
+    return approx.approx_daily_active_users(spark, logs["login_log"], first, last)
+
+
+def approx_rolling_mau(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 30-day active accounts per day."""
+    logs, first, last = _spanned(spark, folder, "daily_unique_login")
+    return approx.approx_rolling_mau(spark, logs["daily_unique_login"], first, last)
+
+
+def approx_signup_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct devices among signups per day."""
+    logs, first, last = _spanned(spark, folder, "signup_log")
+    return approx.approx_signup_devices(spark, logs["signup_log"], first, last)
+
+
+def approx_play_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate play-time quantiles per logout day."""
+    logs, first, last = _spanned(spark, folder, "logout_log")
+    return approx.approx_play_time_quantiles(logs["logout_log"], first, last)
+
+
+def metric_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily statistics more than three standard deviations from their last four weeks."""
+    logs = read_logs(spark, folder)
+    first, last = data_span(logs)
+    return anomalies.metric_anomalies(spark, logs, first, last)
+
+
+def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated, late, future-dated and timeless rows per event log and day."""
+    logs = {n: read_log(spark, folder, n, ["log_idx", "log_time", "recv_time"]) for n in EVENT_LOGS}
+    return quality.log_quality_report(logs)
