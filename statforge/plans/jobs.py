@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statforge.functions.days import DAY, as_date, date_lit
+from statforge.operators import quality
+from statforge.operators.monetization import segment_daily_report, segment_stat_rows
 from statforge.operators.upsert import BROADCAST_MAX_DAYS, dedupe_stats, upsert_stats
 from statforge.plans.report import backfill_report, daily_report
 from statforge.sources import stats_store as store
@@ -195,3 +197,35 @@ def dedupe_table(spark: SparkSession, stats: DataFrame, out_path: str) -> DataFr
     """Write the repaired table (one row per key) to a new path and return it."""
     store.write_table(dedupe_stats(stats), out_path)
     return store.read_stats(spark, out_path)
+
+
+def segment_stats_job(
+    spark: SparkSession,
+    logs: Mapping[str, DataFrame],
+    stats_path: str,
+    first_day: dt.date,
+    last_day: dt.date,
+    refresh_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Store the per-location and per-store breakdowns of a range next to the totals."""
+    first, last = as_date(first_day), as_date(last_day)
+    incoming = segment_stat_rows(segment_daily_report(spark, logs, first, last))
+    return store_incoming(spark, stats_path, incoming, refresh_time, (last - first).days + 1)
+
+
+def dedupe_logs(spark: SparkSession, logs: Mapping[str, DataFrame], out_folder: str) -> DataFrame:
+    """Write one deduplicated copy of each log to ``out_folder/<name>``, partitioned by log date.
+
+    Returns ``table_name, rows_in, rows_out, removed``; ``rows_out`` is read
+    back from what was written.
+    """
+    rows = []
+    for name, log in logs.items():
+        target = f"{out_folder.rstrip('/')}/{name}"
+        quality.write_deduped(log, target)
+        counts = (
+            log.agg(F.count(F.lit(1)).alias("n")).first().n,
+            spark.read.parquet(target).count(),
+        )
+        rows.append((name, int(counts[0]), int(counts[1]), int(counts[0] - counts[1])))
+    return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint, removed bigint")
