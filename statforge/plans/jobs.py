@@ -33,7 +33,8 @@ def store_incoming(
 ) -> DataFrame:
     """Merge ``incoming`` into the table at ``stats_path``; return the whole new table.
 
-    Only stored rows of the days present in ``incoming`` take part in the
+    The returned frame reads the table as written; a later write replaces
+    the files it reads, so act on it before writing again. Only stored rows of the days present in ``incoming`` take part in the
     merge and only those day partitions are rewritten.
     """
     small = n_days <= BROADCAST_MAX_DAYS
