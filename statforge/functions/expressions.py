@@ -73,7 +73,16 @@ def ratio_text(num: str, den: str, guard: Column) -> Column:
     otherwise the ratio rounded to two decimals, or NULL when the
     denominator is 0 or the rounded ratio does not fit ``DECIMAL(7,2)``.
     """
-    h = ratio_hundredths(num, den)
+    return text_of_hundredths(ratio_hundredths(num, den), guard)
+
+
+def text_of_hundredths(h: Column, guard: Column) -> Column:
+    """:func:`ratio_text` over a ratio already in hundredths.
+
+    Computing the hundredths in an earlier projection keeps the text
+    expression small: it refers to one column instead of repeating the
+    division several times.
+    """
     return F.when(guard, F.when(F.abs(h) <= RATIO_MAX_HUNDREDTHS, hundredths_text(h))).otherwise(F.lit("0"))
 
 

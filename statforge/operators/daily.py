@@ -30,7 +30,7 @@ from statforge.functions.days import (
     ntz,
     range_filter,
 )
-from statforge.functions.expressions import count_groups, int_mean, ratio_text, widen
+from statforge.functions.expressions import count_groups, int_mean, ratio_hundredths, text_of_hundredths, widen
 
 # A per-day aggregate holds at most one row per requested day (plus one
 # opening-balance row), so it is broadcast to the join with the day list when
@@ -279,15 +279,20 @@ def daily_statistics(
         cols["daily_effective_signups"] = F.coalesce(F.col("daily_effective_signups"), zero)
 
     base = frame.select("created_date", *[c.alias(n) for n, c in cols.items()])
+    # Ratios in hundredths first, their text in the next projection.
+    hundredths: dict[str, Column] = {}
     ratios: dict[str, Column] = {}
     if "sessions_per_user" in wanted:
-        ratios["sessions_per_user"] = ratio_text(
-            "daily_sessions", "daily_active_users", F.col("daily_sessions") > 0
+        hundredths["h_sessions_per_user"] = ratio_hundredths("daily_sessions", "daily_active_users")
+        ratios["sessions_per_user"] = text_of_hundredths(
+            F.col("h_sessions_per_user"), F.col("daily_sessions") > 0
         )
     if "avg_session_minutes" in wanted:
-        ratios["avg_session_minutes"] = ratio_text(
-            "daily_play_time", "daily_sessions * 60", F.col("daily_play_time") > 0
+        hundredths["h_avg_session_minutes"] = ratio_hundredths("daily_play_time", "daily_sessions * 60")
+        ratios["avg_session_minutes"] = text_of_hundredths(
+            F.col("h_avg_session_minutes"), F.col("daily_play_time") > 0
         )
+    base = base.select("*", *[c.alias(n) for n, c in hundredths.items()])
     return base.where(F.col("created_date") >= date_lit(first)).select(
         "created_date",
         *[(ratios[n] if n in ratios else F.col(n)).alias(n) for n in wanted],

@@ -1,7 +1,7 @@
 """Jobs that compute statistics and merge them into the stored table.
 
-Every job follows the same plan: compute the incoming rows, materialize them
-once (they feed four joins), merge them with the stored rows of the same days
+Every job follows the same plan: compute the incoming rows, keep them once
+(they feed four joins), merge them with the stored rows of the same days
 only, materialize the merged days, and replace exactly those day partitions.
 Each day's rows are written together; other days are not touched.
 """
@@ -33,19 +33,23 @@ def store_incoming(
 ) -> DataFrame:
     """Merge ``incoming`` into the table at ``stats_path``; return the whole new table.
 
-    The returned frame reads the table as written; a later write replaces
-    the files it reads, so act on it before writing again. Only stored rows of the days present in ``incoming`` take part in the
-    merge and only those day partitions are rewritten.
+    Only stored rows of the days present in ``incoming`` take part in the
+    merge and only those day partitions are rewritten. The incoming rows
+    feed four joins, so they are computed once and kept (a lost cached block
+    is recomputed from the same logs). The returned frame reads the table as
+    written; a later write replaces the files it reads, so act on it before
+    writing again.
     """
     small = n_days <= BROADCAST_MAX_DAYS
-    staged_in = store.stage(spark, incoming, "incoming")
-    inc = spark.read.parquet(staged_in)
-    days = inc.select("created_date").distinct()
-    existing = store.read_stats(spark, stats_path)
-    touched = existing.join(F.broadcast(days) if small else days, "created_date", "left_semi")
-    merged = upsert_stats(touched, inc, refresh_time, small=small)
-    store.write_days(spark, merged, stats_path)
-    store.remove_own(spark, staged_in)
+    inc = incoming.persist()
+    try:
+        days = inc.select("created_date").distinct()
+        existing = store.read_stats(spark, stats_path)
+        touched = existing.join(F.broadcast(days) if small else days, "created_date", "left_semi")
+        merged = upsert_stats(touched, inc, refresh_time, small=small)
+        store.write_days(spark, merged, stats_path)
+    finally:
+        inc.unpersist()
     return store.read_stats(spark, stats_path)
 
 
@@ -154,14 +158,12 @@ def backfill_resume(
         marker = _read_marker(spark, staged_at)
         own = marker is None
         if own:
-            incoming = backfill_report(spark, logs, lo, hi, run_offset)
-            staged_in = store.stage(spark, incoming, "incoming")
-            inc = spark.read.parquet(staged_in)
+            inc = backfill_report(spark, logs, lo, hi, run_offset).persist()
             existing = store.stats_for_days(store.read_stats(spark, stats_path), lo, hi)
             merged = upsert_stats(existing, inc, refresh_time)
             folder = f"{base}/{lo}-{uuid.uuid4().hex}"
             store.conform(merged).write.mode("errorifexists").parquet(folder)
-            store.remove_own(spark, staged_in)
+            inc.unpersist()
             _write_marker(spark, staged_at, {"folder": folder})
             marker = {"folder": folder}
         store.write_days(spark, None, stats_path, staged=marker["folder"])
