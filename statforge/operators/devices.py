@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statforge.functions.days import day_of, range_filter
+from statforge.functions.days import day_of, range_filter, small_side
 from statforge.session import checkpoint_dir
 
 
@@ -85,8 +85,10 @@ def withdrawn_still_active(withdrawal_log: DataFrame, login_log: DataFrame) -> D
     """Accounts whose last closure stands but which logged in after it.
 
     A closure stands unless a cancellation of the account is at or after it.
-    Logins are joined to the standing closures on the account; adaptive
-    execution splits the partition of an account with very many logins.
+    Standing closures are few next to the login log: they are counted first,
+    and broadcast to the logins when their number is within the limit, so
+    the login log is never shuffled; beyond it both sides are shuffled on
+    the account and adaptive execution splits very active accounts.
     """
     closures = (
         withdrawal_log.where((F.col("log_type") == 1) & F.col("log_time").isNotNull())
@@ -99,7 +101,8 @@ def withdrawn_still_active(withdrawal_log: DataFrame, login_log: DataFrame) -> D
     standing = closures.join(cancels, "account_idx", "left").where(
         F.col("last_cancel").isNull() | (F.col("last_cancel") < F.col("closed_at"))
     ).select("account_idx", "closed_at")
-    after = login_log.select("account_idx", "log_time").join(standing, "account_idx", "inner").where(
+    side = small_side(standing, standing.count())
+    after = login_log.select("account_idx", "log_time").join(side, "account_idx", "inner").where(
         F.col("log_time") > F.col("closed_at")
     )
     return after.groupBy("account_idx", "closed_at").agg(
