@@ -44,9 +44,11 @@ def device_account_clusters(signup_log: DataFrame, login_log: DataFrame) -> Data
     Connected components of the bipartite graph of accounts and devices, by
     min-label propagation: every account starts with its own id as label; a
     device takes the smallest label of its accounts and an account the
-    smallest label of its devices, until no label changes. Each round is two
-    partially aggregated group-bys and two equi-joins; the lineage is cut with
-    a reliable checkpoint every round. Returns accounts in components of
+    smallest label of its devices, and then the label of its label, until no
+    label changes. Each round is two partially aggregated group-bys and three
+    equi-joins (adaptive execution splits the partitions of a very large
+    device or component); the lineage is cut with a reliable checkpoint every
+    round. Returns accounts in components of
     two or more with ``cluster_id`` (smallest account) and ``cluster_size``.
     """
     spark = signup_log.sparkSession
@@ -63,10 +65,17 @@ def device_account_clusters(signup_log: DataFrame, login_log: DataFrame) -> Data
         proposed = edges.join(device_label, "device_key").groupBy("account_idx").agg(
             F.min("dlabel").alias("new_label")
         )
-        updated = labels.join(proposed, "account_idx", "left").select(
+        step = labels.join(proposed, "account_idx", "left").select(
             "account_idx",
-            F.least("label", F.coalesce("new_label", "label")).alias("label"),
-            (F.coalesce("new_label", "label") < F.col("label")).alias("changed"),
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("new_label", "label")).alias("hop"),
+        )
+        # Pointer jumping: an account also takes the label of its label, so a
+        # chain of n accounts settles in about log n rounds instead of n.
+        parents = step.select(F.col("account_idx").alias("hop"), F.col("hop").alias("hop2"))
+        jumped = F.least("hop", F.coalesce("hop2", "hop"))
+        updated = step.join(parents, "hop", "left").select(
+            "account_idx", jumped.alias("label"), (jumped < F.col("old")).alias("changed")
         )
         # A reliable checkpoint in the shared folder keeps every round's plan
         # short and survives the loss of an executor.

@@ -27,3 +27,11 @@ def test_multi_account_devices_exact_keys(spark):
             (7, "", None), (8, "", None)]
     out = multi_account_devices(spark.createDataFrame(rows, ROWS)).collect()
     assert [(r.device_key, r.accounts) for r in out] == [("x", 3)]
+
+
+def test_long_chain_settles_on_smallest_account(spark):
+    # Accounts 100..139 in a chain: account i and i + 1 share device "c<i>".
+    signups = [(100 + i, f"c{i}", None) for i in range(39)] + [(101 + i, f"c{i}", None) for i in range(39)]
+    out = device_account_clusters(spark.createDataFrame(signups, ROWS), spark.createDataFrame([], ROWS)).collect()
+    assert sorted(r.account_idx for r in out) == list(range(100, 140))
+    assert {(r.cluster_id, r.cluster_size) for r in out} == {(100, 40)}

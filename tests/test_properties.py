@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statforge.operators.daily import daily_statistics
@@ -65,7 +65,7 @@ devices = st.sampled_from(["a", "A", "a ", "", None])
 counts = st.one_of(st.none(), st.integers(min_value=0, max_value=5))
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None)
 @given(
     signups=st.lists(st.tuples(st.one_of(st.none(), times), devices), max_size=12),
     samples=st.lists(st.tuples(times, counts), max_size=12),
