@@ -50,3 +50,41 @@ def stale_stat_days(stats: DataFrame, logs: Mapping[str, DataFrame]) -> DataFram
         .groupBy("created_date")
         .agg(F.count(F.lit(1)).alias("late_rows"))
     )
+
+
+def _value_text(prefix: str = ""):
+    """The filled slot of a stat row as text; peak times with all six decimals."""
+    return F.coalesce(
+        F.col(f"{prefix}value_int").cast("string"),
+        F.col(f"{prefix}value_bigint").cast("string"),
+        F.col(f"{prefix}value_nvarchar"),
+        F.date_format(F.col(f"{prefix}value_date"), "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+    )
+
+
+def stat_drift(stats: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored totals that differ from freshly computed ones, and totals not stored at all.
+
+    ``fresh`` holds report rows (``backfill_report``) for some days. For each
+    of its rows, the stored total row of the same day and type (latest
+    refresh wins) is compared as text; output rows are
+    ``created_date, type, stored_value, fresh_value, status`` with status
+    ``changed`` or ``missing``. Both sides have at most sixteen rows per day,
+    so the comparison is a join of small per-day tables.
+    """
+    stored = (
+        stats.where((F.col("location") == ALL) & (F.col("app_store") == ALL))
+        .groupBy("created_date", "type")
+        .agg(F.max(F.struct(F.col("refresh_time"), _value_text().alias("v"))).getField("v").alias("stored_value"))
+    )
+    present = stats.where((F.col("location") == ALL) & (F.col("app_store") == ALL)).select(
+        "created_date", "type"
+    ).distinct().withColumn("is_stored", F.lit(True))
+    new = fresh.select("created_date", "type", _value_text().alias("fresh_value"))
+    joined = new.join(stored, ["created_date", "type"], "left").join(present, ["created_date", "type"], "left")
+    status = F.when(F.col("is_stored").isNull(), F.lit("missing")).when(
+        ~F.col("stored_value").eqNullSafe(F.col("fresh_value")), F.lit("changed")
+    )
+    return joined.select(
+        "created_date", "type", "stored_value", "fresh_value", status.alias("status")
+    ).where(F.col("status").isNotNull())

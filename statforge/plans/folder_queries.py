@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statforge.operators.daily import LOG_OF_SOURCE, SOURCES_OF, metric
 from statforge.plans import report as report_plans
@@ -454,3 +455,18 @@ def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated, late, future-dated and timeless rows per event log and day."""
     logs = {n: read_log(spark, folder, n, ["log_idx", "log_time", "recv_time"]) for n in EVENT_LOGS}
     return quality.log_quality_report(logs)
+
+
+def stat_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored daily totals that a fresh computation from the logs would change or add.
+
+    Covers every day from the first to the latest stored day; the fresh
+    values are the midnight runs' (no withdrawal offset).
+    """
+    stats = read_game_stat(spark, folder)
+    totals = stats.where((F.col("location") == -1) & (F.col("app_store") == -1))
+    span = totals.agg(F.min("created_date").alias("lo"), F.max("created_date").alias("hi")).first()
+    if span.lo is None:
+        return views.stat_drift(stats, stats.limit(0).select(*stats.columns[:-1]))
+    fresh = report_plans.backfill_report(spark, read_logs(spark, folder), span.lo, span.hi)
+    return views.stat_drift(stats, fresh)
