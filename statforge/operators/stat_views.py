@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statforge.catalog import ALL, METRICS
+from statforge.functions.days import range_filter
 from statforge.schemas import EVENT_LOGS
 
 
@@ -32,15 +33,24 @@ def stale_stat_days(stats: DataFrame, logs: Mapping[str, DataFrame]) -> DataFram
     ``r`` is the earliest refresh time of a day's total rows; a row of one of
     the five event logs is late for its day when its ``recv_time`` is after
     ``r``. Output: ``created_date, late_rows`` for days with late rows.
+
+    The stored table is small: its first and last day are fetched first and
+    bound the log scans with a pushed-down time range.
     """
     refreshed = (
         stats.where((F.col("location") == ALL) & (F.col("app_store") == ALL))
         .groupBy("created_date")
         .agg(F.min("refresh_time").alias("r"))
     )
+    span = refreshed.agg(F.min("created_date").alias("lo"), F.max("created_date").alias("hi")).first()
+    spark = stats.sparkSession
+    if span.lo is None:
+        return spark.createDataFrame([], "created_date date, late_rows bigint")
     rows = None
     for name in EVENT_LOGS:
-        part = logs[name].select(F.to_date("log_time").alias("created_date"), "recv_time")
+        part = logs[name].where(range_filter("log_time", span.lo, span.hi)).select(
+            F.to_date("log_time").alias("created_date"), "recv_time"
+        )
         rows = part if rows is None else rows.unionByName(part)
     # One row per stored day: its size is a count of calendar days, not of
     # data, so it is broadcast and the logs are never shuffled for the join.
