@@ -67,6 +67,13 @@ def text_to_timestamp(text: Column) -> Column:
     return F.to_timestamp_ntz(text)
 
 
+def refresh_stamp(refresh_time: dt.datetime | None = None) -> Column:
+    """The refresh time written with a row: ``refresh_time``, or the session's local time of the write."""
+    if refresh_time is None:
+        return F.localtimestamp().cast("timestamp_ntz")
+    return ntz(refresh_time)
+
+
 def day_list(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """One row per date from ``first_day`` to ``last_day`` inclusive, as ``created_date``.
 

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statforge.functions.days import ntz
+from statforge.functions.days import refresh_stamp
 from statforge.schemas import GAME_STAT_COLUMNS, REPORT_COLUMNS, STAT_KEY, STAT_SLOTS
 
 KEY = list(STAT_KEY)
@@ -38,9 +38,7 @@ def _small(incoming: DataFrame, small: bool | None) -> DataFrame:
 
 
 def _stamp(refresh_time: dt.datetime | None):
-    if refresh_time is None:
-        return F.localtimestamp().cast("timestamp_ntz")
-    return ntz(refresh_time)
+    return refresh_stamp(refresh_time)
 
 
 def _all_set(cols):

@@ -15,11 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statforge.catalog import ALL, INT32_MAX, METRICS
+from statforge.catalog import ALL, BY_CODE, INT32_MAX, METRICS
 from statforge.functions.days import DAY, as_date, day_bounds
 from statforge.functions.expressions import ratio_overflows
 from statforge.operators.daily import daily_statistics
 from statforge.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from statforge.session import checkpoint_dir
 
 _SLOT_TYPES = {f.name: f.dataType for f in REPORT_SCHEMA.fields}
 
@@ -47,6 +48,37 @@ def to_report_rows(wide: DataFrame) -> DataFrame:
     )
 
 
+def project_stat_row(values: DataFrame, code: int) -> DataFrame:
+    """Stat rows of one statistic: ``created_date, value`` put in the slot of type ``code``.
+
+    Location and store are -1 (totals); the other three slots are NULL.
+    """
+    metric = BY_CODE[code]
+    row = _stat_struct(code, "value", metric.slot)
+    return values.select("created_date", row.alias("r")).select(
+        "created_date", "r.*", F.lit(ALL).cast("int").alias("location"), F.lit(ALL).cast("int").alias("app_store")
+    ).select(*REPORT_COLUMNS)
+
+
+def union_metric_rows(wide: DataFrame) -> DataFrame:
+    """The sixteen statistics of each day as stat rows, one projected frame per statistic, unioned.
+
+    Gives the same rows as :func:`to_report_rows`. Each branch of the union
+    keeps only its own statistic, so the optimizer would prune the sixteen
+    branches into sixteen different plans and scan every log once per
+    statistic. The wide frame (one row per day) is therefore checkpointed to
+    the shared checkpoint folder first: the logs are scanned once, and the
+    branches read the stored days.
+    """
+    checkpoint_dir(wide.sparkSession)
+    wide = wide.checkpoint(eager=True)
+    frames = [project_stat_row(wide.select("created_date", F.col(m.name).alias("value")), m.code) for m in METRICS]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def backfill_report(
     spark: SparkSession,
     logs: Mapping[str, DataFrame],

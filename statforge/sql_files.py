@@ -11,6 +11,10 @@ from importlib import resources
 
 PACKAGES = ("statforge.plans", "statforge.operators")
 
+# Queries that return the same rows as another query's SQL states: the
+# per-statistic union of the report is the backfill report built another way.
+SAME_AS = {"union_metric_rows": "backfill_report"}
+
 
 def reference_sql() -> dict[str, str]:
     """Name to SQL text of every reference query shipped with the library."""
@@ -22,4 +26,6 @@ def reference_sql() -> dict[str, str]:
         for entry in sorted(folder.iterdir(), key=lambda e: e.name):
             if entry.name.endswith(".sql"):
                 out[entry.name[: -len(".sql")]] = entry.read_text()
+    for name, other in SAME_AS.items():
+        out[name] = out[other]
     return out
