@@ -25,12 +25,17 @@ from statforge.session import checkpoint_dir
 _SLOT_TYPES = {f.name: f.dataType for f in REPORT_SCHEMA.fields}
 
 
-def _stat_struct(code: int, name: str, slot: str) -> Column:
-    fields = [F.lit(code).cast("int").alias("type")]
+def _stat_struct(code: int, name: str, slot: str) -> str:
+    """SQL of the stat-row struct of type ``code``: ``name`` in ``slot``, NULL in the other slots.
+
+    Written as one SQL expression so that building a report's sixteen
+    structs costs one call into the JVM each rather than one per field.
+    """
+    fields = [f"'type', CAST({code} AS INT)"]
     for s in ("value_int", "value_bigint", "value_nvarchar", "value_date"):
-        v = F.col(name) if s == slot else F.lit(None)
-        fields.append(v.cast(_SLOT_TYPES[s]).alias(s))
-    return F.struct(*fields)
+        v = f"`{name}`" if s == slot else "NULL"
+        fields.append(f"'{s}', CAST({v} AS {_SLOT_TYPES[s].simpleString()})")
+    return f"named_struct({', '.join(fields)})"
 
 
 def to_report_rows(wide: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def to_report_rows(wide: DataFrame) -> DataFrame:
     Each row fills only its type's slot; a NULL statistic leaves all four
     slots NULL. ``location`` and ``app_store`` are -1: the totals.
     """
-    rows = F.inline(F.array(*[_stat_struct(m.code, m.name, m.slot) for m in METRICS]))
+    rows = F.expr(f"inline(array({', '.join(_stat_struct(m.code, m.name, m.slot) for m in METRICS)}))")
     return wide.select("created_date", rows).select(
         *[
             F.lit(ALL).cast("int").alias(c) if c in ("location", "app_store") else F.col(c)
@@ -54,7 +59,7 @@ def project_stat_row(values: DataFrame, code: int) -> DataFrame:
     Location and store are -1 (totals); the other three slots are NULL.
     """
     metric = BY_CODE[code]
-    row = _stat_struct(code, "value", metric.slot)
+    row = F.expr(_stat_struct(code, "value", metric.slot))
     return values.select("created_date", row.alias("r")).select(
         "created_date", "r.*", F.lit(ALL).cast("int").alias("location"), F.lit(ALL).cast("int").alias("app_store")
     ).select(*REPORT_COLUMNS)
