@@ -80,3 +80,57 @@ def ccu_sample_gaps(ccu_log: DataFrame, max_gap: dt.timedelta = dt.timedelta(hou
     return inside.unionByName(across).where(micros > gap_us).select(
         "world_id", "gap_start", "gap_end", F.expr("timestampdiff(MINUTE, gap_start, gap_end)").cast("long").alias("gap_minutes")
     )
+
+
+def hourly_means(ccu_log: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Mean of the non-NULL samples per world, day and hour of day: ``world_id, day, hour_of_day, mean_ccu``."""
+    return (
+        ccu_log.where(range_filter("ccu_time", first_day, last_day) & F.col("ccu_count").isNotNull())
+        .groupBy("world_id", day_of("ccu_time").alias("day"), F.hour("ccu_time").alias("hour_of_day"))
+        .agg(F.avg("ccu_count").alias("mean_ccu"))
+    )
+
+
+def ccu_forecast(ccu_log: DataFrame, last_day: dt.date) -> DataFrame:
+    """Hourly concurrency per world forecast for the day after ``last_day``.
+
+    Concurrency follows a weekly cycle and drifts slowly, so each hour's
+    forecast is the same hour one week before the forecast day (its mean
+    sample), scaled by the world's trend: the mean hourly level of the last
+    seven days over that of the seven days before them. When that hour has
+    no samples a week before, the mean of the same hour over the last seven
+    days is the base; without a usable earlier week the trend is 1. Hours
+    with no samples in the last seven days get no forecast.
+
+    Only the last fourteen days are read (the range is pushed into the
+    scan); every step is a partial aggregate per world, day and hour and
+    joins of per-world results, so no world's samples meet in one task.
+    Returns ``forecast_date, world_id, hour_of_day, base_ccu, trend, forecast_ccu``.
+    """
+    last = last_day
+    target = last + dt.timedelta(days=1)
+    week_ago = target - dt.timedelta(days=7)
+    recent_first = last - dt.timedelta(days=6)
+    hourly = hourly_means(ccu_log, last - dt.timedelta(days=13), last)
+    recent = hourly.where(F.col("day") >= F.lit(recent_first))
+    same_hour = recent.groupBy("world_id", "hour_of_day").agg(
+        F.avg("mean_ccu").alias("week_mean"),
+        F.avg(F.when(F.col("day") == F.lit(week_ago), F.col("mean_ccu"))).alias("week_ago"),
+    ).alias("s")
+    levels = hourly.groupBy("world_id").agg(
+        F.avg(F.when(F.col("day") >= F.lit(recent_first), F.col("mean_ccu"))).alias("level_recent"),
+        F.avg(F.when(F.col("day") < F.lit(recent_first), F.col("mean_ccu"))).alias("level_before"),
+    ).alias("o")
+    trend = F.when(F.col("level_before") > 0, F.col("level_recent") / F.col("level_before")).otherwise(F.lit(1.0))
+    base = F.coalesce(F.col("week_ago"), F.col("week_mean"))
+    return (
+        same_hour.join(levels, F.col("s.world_id").eqNullSafe(F.col("o.world_id")), "left")
+        .select(
+            F.lit(target).alias("forecast_date"),
+            F.col("s.world_id").alias("world_id"),
+            "hour_of_day",
+            base.alias("base_ccu"),
+            trend.alias("trend"),
+        )
+        .withColumn("forecast_ccu", F.col("base_ccu") * F.col("trend"))
+    )

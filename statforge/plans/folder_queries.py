@@ -298,6 +298,12 @@ def ccu_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ccu.ccu_hourly_profile(logs["ccu_log"], first, last)
 
 
+def ccu_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly concurrency per world forecast for the day after the latest sample."""
+    ccu_log = _full(spark, folder, "ccu_log")["ccu_log"]
+    return ccu.ccu_forecast(ccu_log, latest_date(ccu_log, "ccu_time"))
+
+
 def peak_ccu_samples(spark: SparkSession, folder: str) -> DataFrame:
     """All samples reaching their day's peak."""
     logs, first, last = _spanned(spark, folder, "ccu_log")
