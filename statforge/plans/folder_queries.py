@@ -18,6 +18,7 @@ from statforge.operators.daily import LOG_OF_SOURCE, SOURCES_OF, metric
 from statforge.plans import report as report_plans
 from statforge.operators import activity, anomalies, approx, ccu, cohorts, devices, quality, sessions
 from statforge.operators import monetization as money
+from statforge.operators import segments
 from statforge.operators import stat_views as views
 from statforge.operators import upsert as up
 from statforge.plans.spans import data_span, latest_date
@@ -476,3 +477,12 @@ def stat_drift(spark: SparkSession, folder: str) -> DataFrame:
         return views.stat_drift(stats, stats.limit(0).select(*stats.columns[:-1]))
     fresh = report_plans.backfill_report(spark, read_logs(spark, folder), span.lo, span.hi)
     return views.stat_drift(stats, fresh)
+
+
+def player_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Behaviour segments of the accounts present in the four weeks ending on the latest presence date."""
+    logs = _full(spark, folder, "daily_unique_login", "logout_log", "purchase_cash_log", "signup_log")
+    as_of = latest_date(logs["daily_unique_login"], "login_date")
+    return segments.player_segments(
+        logs["daily_unique_login"], logs["logout_log"], logs["purchase_cash_log"], logs["signup_log"], as_of
+    )
