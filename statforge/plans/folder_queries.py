@@ -18,7 +18,7 @@ from statforge.operators.daily import LOG_OF_SOURCE, SOURCES_OF, metric
 from statforge.plans import report as report_plans
 from statforge.operators import activity, anomalies, approx, ccu, cohorts, devices, quality, sessions
 from statforge.operators import monetization as money
-from statforge.operators import segments
+from statforge.operators import churn, segments
 from statforge.operators import stat_views as views
 from statforge.operators import upsert as up
 from statforge.plans.spans import data_span, latest_date
@@ -486,3 +486,11 @@ def player_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.player_segments(
         logs["daily_unique_login"], logs["logout_log"], logs["purchase_cash_log"], logs["signup_log"], as_of
     )
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn risk of the accounts present in the four weeks ending on the latest presence date."""
+    names = ("daily_unique_login", "login_log", "logout_log", "purchase_cash_log", "withdrawal_log", "signup_log")
+    logs = _full(spark, folder, *names)
+    as_of = latest_date(logs["daily_unique_login"], "login_date")
+    return churn.churn_prediction(*[logs[n] for n in names], as_of)
