@@ -18,7 +18,7 @@ from statforge.operators.daily import LOG_OF_SOURCE, SOURCES_OF, metric
 from statforge.plans import report as report_plans
 from statforge.operators import activity, anomalies, approx, ccu, cohorts, devices, quality, sessions
 from statforge.operators import monetization as money
-from statforge.operators import churn, segments
+from statforge.operators import churn, propensity, segments
 from statforge.operators import stat_views as views
 from statforge.operators import upsert as up
 from statforge.plans.spans import data_span, latest_date
@@ -494,3 +494,11 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     logs = _full(spark, folder, *names)
     as_of = latest_date(logs["daily_unique_login"], "login_date")
     return churn.churn_prediction(*[logs[n] for n in names], as_of)
+
+
+def payer_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase chance of the accounts that signed up in the last seven days of the signup log."""
+    names = ("signup_log", "login_log", "logout_log", "effective_signup_log", "purchase_cash_log")
+    logs = _full(spark, folder, *names)
+    end = dt.datetime.combine(latest_date(logs["signup_log"], "log_time") + dt.timedelta(days=1), dt.time())
+    return propensity.payer_propensity(*[logs[n] for n in names], end)
