@@ -464,6 +464,12 @@ def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.log_quality_report(logs)
 
 
+def late_row_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery delay of the rows of each event log and day, in fixed buckets."""
+    logs = {n: read_log(spark, folder, n, ["log_time", "recv_time"]) for n in EVENT_LOGS}
+    return quality.late_row_latency(logs)
+
+
 def stat_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored daily totals that a fresh computation from the logs would change or add.
 
