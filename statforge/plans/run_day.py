@@ -162,7 +162,6 @@ def fn_decimal_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return days.select("created_date", ratio.alias("ratio"))
 
 
-
 def fn_decimal_to_text(spark: SparkSession, folder: str) -> DataFrame:
     """The decimal ratio of :func:`fn_decimal_ratio` as text, both decimals kept (``'3.00'``)."""
     return fn_decimal_ratio(spark, folder).select("created_date", F.col("ratio").cast("string").alias("value"))
