@@ -263,6 +263,11 @@ def segment_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return money.segment_daily_report(spark, logs, first, last)
 
 
+def breakdown_report_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-location and per-store statistics of the logged days that exceed the 32-bit layout."""
+    return report_plans.segment_checks(segment_daily_report(spark, folder))
+
+
 def dau_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct accounts logging in per day by location and store."""
     logs, first, last = _spanned(spark, folder, "login_log")

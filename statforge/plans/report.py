@@ -125,6 +125,20 @@ def checks_from_wide(wide: DataFrame) -> DataFrame:
     return wide.select("created_date", F.inline(found)).select("created_date", "type", "problem")
 
 
+def segment_checks(rows: DataFrame) -> DataFrame:
+    """Segment statistic rows (``created_date, type, location, app_store, value``) the 32-bit layout could not store.
+
+    The breakdowns hold counts and sums only, so the one rule is the 32-bit
+    overflow of the types stored as 32-bit values (and of play time, which
+    the original layout declared 32-bit). Returns ``created_date, type,
+    location, app_store, problem``.
+    """
+    codes = [m.code for m in METRICS if m.slot == "value_int" or m.code == 12]
+    return rows.where(F.col("type").isin(codes) & (F.col("value") > INT32_MAX)).select(
+        "created_date", "type", "location", "app_store", F.lit("int32_overflow").alias("problem")
+    )
+
+
 def report_checks(
     spark: SparkSession,
     logs: Mapping[str, DataFrame],

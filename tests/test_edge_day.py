@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from statforge.plans.report import backfill_report, daily_report, report_checks, strict_report
+from statforge.plans.report import backfill_report, daily_report, report_checks, segment_checks, strict_report
 
 from edge_day import DAY, EXPECTED, NOW, logs, t, value
 
@@ -113,3 +113,19 @@ def test_withdrawals_count_until_run_time(spark):
 
 def report_of_run(spark, now):
     return {r.type: r for r in daily_report(spark, logs(spark), now).collect()}
+
+
+def test_segment_checks_flag_values_beyond_32_bits(spark):
+    big = 2147483647
+    rows = spark.createDataFrame(
+        [
+            (DAY, 2, 1, 1, big),  # at the limit: storable
+            (DAY, 2, 1, 2, big + 1),
+            (DAY, 5, -1, -1, big + 1),  # revenue is 64-bit in the layout
+            (DAY, 12, None, 3, big + 5),  # play time, NULL location
+            (DAY, 16, -1, -1, None),
+        ],
+        "created_date date, type int, location int, app_store int, value bigint",
+    )
+    got = sorted((r.type, r.location, r.app_store, r.problem) for r in segment_checks(rows).collect())
+    assert got == [(2, 1, 2, "int32_overflow"), (12, None, 3, "int32_overflow")]
