@@ -103,8 +103,9 @@ def ccu_forecast(ccu_log: DataFrame, last_day: dt.date) -> DataFrame:
     with no samples in the last seven days get no forecast.
 
     Only the last fourteen days are read (the range is pushed into the
-    scan); every step is a partial aggregate per world, day and hour and
-    joins of per-world results, so no world's samples meet in one task.
+    scan), once: one partial aggregate per world, day and hour, then one per
+    world and hour from which both the hourly bases and the world levels are
+    derived, so no world's samples meet in one task.
     Returns ``forecast_date, world_id, hour_of_day, base_ccu, trend, forecast_ccu``.
     """
     last = last_day
@@ -112,14 +113,25 @@ def ccu_forecast(ccu_log: DataFrame, last_day: dt.date) -> DataFrame:
     week_ago = target - dt.timedelta(days=7)
     recent_first = last - dt.timedelta(days=6)
     hourly = hourly_means(ccu_log, last - dt.timedelta(days=13), last)
-    recent = hourly.where(F.col("day") >= F.lit(recent_first))
-    same_hour = recent.groupBy("world_id", "hour_of_day").agg(
-        F.avg("mean_ccu").alias("week_mean"),
+    recent = F.col("day") >= F.lit(recent_first)
+    # One aggregate per world and hour feeds both the hourly bases and the
+    # world levels, so the fourteen days are scanned once.
+    per_hour = hourly.groupBy("world_id", "hour_of_day").agg(
+        F.sum(F.when(recent, F.col("mean_ccu"))).alias("rs"),
+        F.count(F.when(recent, F.col("mean_ccu"))).alias("rn"),
+        F.sum(F.when(~recent, F.col("mean_ccu"))).alias("bs"),
+        F.count(F.when(~recent, F.col("mean_ccu"))).alias("bn"),
         F.avg(F.when(F.col("day") == F.lit(week_ago), F.col("mean_ccu"))).alias("week_ago"),
+    )
+    same_hour = per_hour.where(F.col("rn") > 0).select(
+        "world_id", "hour_of_day", (F.col("rs") / F.col("rn")).alias("week_mean"), "week_ago"
     ).alias("s")
-    levels = hourly.groupBy("world_id").agg(
-        F.avg(F.when(F.col("day") >= F.lit(recent_first), F.col("mean_ccu"))).alias("level_recent"),
-        F.avg(F.when(F.col("day") < F.lit(recent_first), F.col("mean_ccu"))).alias("level_before"),
+    levels = per_hour.groupBy("world_id").agg(
+        F.sum("rs").alias("rs"), F.sum("rn").alias("rn"), F.sum("bs").alias("bs"), F.sum("bn").alias("bn")
+    ).select(
+        "world_id",
+        F.when(F.col("rn") > 0, F.col("rs") / F.col("rn")).alias("level_recent"),
+        F.when(F.col("bn") > 0, F.col("bs") / F.col("bn")).alias("level_before"),
     ).alias("o")
     trend = F.when(F.col("level_before") > 0, F.col("level_recent") / F.col("level_before")).otherwise(F.lit(1.0))
     base = F.coalesce(F.col("week_ago"), F.col("week_mean"))
