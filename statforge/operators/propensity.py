@@ -9,9 +9,10 @@ purchase row in the seven days from its signup time.
 
 A logistic regression (Spark ML) is trained on the accounts whose seven
 days are all in the data and scores the accounts that signed up in the
-last seven days. Each log is joined to the signup times on the account and
-filtered to the account's own window; adaptive execution splits the join
-partition of an account with very many rows. The training rows are
+last seven days. The rows of the four logs are unioned and joined to the
+signup times once, on the account, and filtered to the account's own
+window; adaptive execution splits the join partition of an account with
+very many rows, and the per-account aggregate reuses the join's partitioning. The training rows are
 checkpointed to the shared folder before the optimizer's passes.
 """
 
@@ -50,33 +51,37 @@ def early_behaviour(
     """``account_idx, signup_time``, the early features and ``label`` (purchase within seven days)."""
     signups = signup_times(signup_log).select("account_idx", "signup_time")
 
-    def per_account(df: DataFrame, t: str, cond: Column, *aggs: Column) -> DataFrame:
-        rows = df.where(F.col(t).isNotNull() & F.col("account_idx").isNotNull()).join(signups, "account_idx")
-        return rows.where(cond).groupBy("account_idx").agg(*aggs)
+    def events(df: DataFrame, t: str, kind: str, sec: Column | None = None) -> DataFrame:
+        return df.where(F.col(t).isNotNull() & F.col("account_idx").isNotNull()).select(
+            "account_idx",
+            F.col(t).alias("t"),
+            F.lit(kind).alias("kind"),
+            (sec if sec is not None else F.lit(None)).cast("long").alias("sec"),
+        )
 
-    since = F.floor((F.unix_micros(F.col("log_time").cast("timestamp"))
-                     - F.unix_micros(F.col("signup_time").cast("timestamp"))) / F.lit(86_400_000_000))
-    logins = per_account(
-        login_log, "log_time", _within("log_time", 0, EARLY_DAYS),
-        F.count(F.lit(1)).alias("logins_early"),
-        (F.count_distinct(since) - F.lit(1)).alias("days_back"),
+    # The four logs meet the signup times in one join on the account; the
+    # per-account aggregate after it keeps the join's partitioning.
+    rows = (
+        events(login_log, "log_time", "login")
+        .unionByName(events(logout_log, "log_time", "logout", F.col("play_time_sec")))
+        .unionByName(events(effective_signup_log, "create_time", "character"))
+        .unionByName(events(purchase_cash_log, "log_time", "purchase"))
+        .join(signups, "account_idx")
+        .where(_within("t", 0, LABEL_DAYS))
     )
-    play = per_account(
-        logout_log, "log_time", _within("log_time", 0, EARLY_DAYS),
-        (F.sum(F.col("play_time_sec").cast("long")) / F.lit(3600.0)).alias("play_hours_early"),
-    )
-    characters = per_account(
-        effective_signup_log, "create_time", _within("create_time", 0, EARLY_DAYS),
-        F.count(F.lit(1)).alias("characters_early"),
-    )
-    bought = per_account(
-        purchase_cash_log, "log_time", _within("log_time", 0, LABEL_DAYS), F.lit(1.0).alias("label")
+    early = _within("t", 0, EARLY_DAYS)
+    since = F.floor((F.unix_micros(F.col("t").cast("timestamp"))
+                     - F.unix_micros(F.col("signup_time").cast("timestamp"))) / F.lit(86_400_000_000))
+    login = early & (F.col("kind") == "login")
+    per_account = rows.groupBy("account_idx").agg(
+        F.count_if(login).alias("logins_early"),
+        (F.count_distinct(F.when(login, since)) - F.lit(1)).alias("days_back"),
+        (F.sum(F.when(early & (F.col("kind") == "logout"), F.col("sec"))) / F.lit(3600.0)).alias("play_hours_early"),
+        F.count_if(early & (F.col("kind") == "character")).alias("characters_early"),
+        F.max(F.when(F.col("kind") == "purchase", F.lit(1.0))).alias("label"),
     )
     return (
-        signups.join(logins, "account_idx", "left")
-        .join(play, "account_idx", "left")
-        .join(characters, "account_idx", "left")
-        .join(bought, "account_idx", "left")
+        signups.join(per_account, "account_idx", "left")
         .select(
             "account_idx",
             "signup_time",
