@@ -11,12 +11,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statforge.llm.chunked_encoding import encoding_digests
 from statforge.llm.exact_dedup import exact_duplicates
+from statforge.llm.language_model import scores
 from statforge.llm.licenses import license_report
 from statforge.llm.packing import pack
 from statforge.llm.quality import quality_report
+from statforge.llm.repeats import remove_repeats
 from statforge.llm.secrets import secret_report
 from statforge.llm.simhash import near_duplicates
 from statforge.llm.token_files import read_token_files, write_token_files
@@ -68,6 +71,23 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(*write_token_files(_documents(spark, folder), byte_tokenizer(), FILE_END_ID))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every text under a model of six sevenths of them, dealt out by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return scores(_documents(spark, folder), held_out)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document also stands elsewhere in the corpus, and a digest of what is left of it."""
+    return remove_repeats(_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the copy of its text that stays, and how many there are."""
     return exact_duplicates(_documents(spark, folder))
