@@ -48,7 +48,9 @@ def approx_signup_devices(spark: SparkSession, signup_log: DataFrame, first_day:
     """Estimated distinct non-NULL device keys among each day's signups."""
     first, last = as_date(first_day), as_date(last_day)
     rows = signup_log.where(range_filter("log_time", first, last))
-    return _estimates(spark, daily_sketches(rows, day_of("log_time"), "device_key"), first, last, "devices_estimate")
+    # Sketches skip empty strings, which are a key like any other here; a null key stays null.
+    keys = rows.withColumn("device_key", F.concat(F.lit("k"), "device_key"))
+    return _estimates(spark, daily_sketches(keys, day_of("log_time"), "device_key"), first, last, "devices_estimate")
 
 
 def approx_rolling_mau(

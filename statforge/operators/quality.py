@@ -40,6 +40,9 @@ def log_quality_report(logs: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+FILES_PER_DAY = 4
+
+
 def dedupe_log(log: DataFrame) -> DataFrame:
     """One row per distinct ``log_idx``, all columns as stored."""
     return log.dropDuplicates(["log_idx"])
@@ -50,6 +53,8 @@ def write_deduped(log: DataFrame, out_path: str) -> None:
     (
         dedupe_log(log)
         .withColumn("log_date", day_of("log_time"))
+        # A few files for each day, whatever the number of tasks.
+        .repartition("log_date", F.pmod("log_idx", F.lit(FILES_PER_DAY)))
         .write.mode("errorifexists")
         .partitionBy("log_date")
         .parquet(out_path)

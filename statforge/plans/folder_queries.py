@@ -127,11 +127,13 @@ def report_run_time(last_day: dt.date) -> dt.datetime:
     return dt.datetime.combine(last_day, dt.time()) + RUN_TIME
 
 
-def daily_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The sixteen statistics of the run at 06:00 on the latest logged day."""
+def daily_report(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    """The sixteen statistics of the run at ``now``, by default at 06:00 on the latest date of the presence table."""
     logs = read_logs(spark, folder)
-    _, last = data_span(logs)
-    return report_plans.daily_report(spark, logs, report_run_time(last))
+    if now is None:
+        # The logs carry players' clocks, some of which run ahead; the presence table does not.
+        now = report_run_time(latest_date(logs["daily_unique_login"], "login_date"))
+    return report_plans.daily_report(spark, logs, now)
 
 
 def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,5 +513,7 @@ def payer_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase chance of the accounts that signed up in the last seven days of the signup log."""
     names = ("signup_log", "login_log", "logout_log", "effective_signup_log", "purchase_cash_log")
     logs = _full(spark, folder, *names)
-    end = dt.datetime.combine(latest_date(logs["signup_log"], "log_time") + dt.timedelta(days=1), dt.time())
+    logs["purchase_cash_log"] = logs["purchase_cash_log"].where("real_price > 0")
+    present = read_log(spark, folder, "daily_unique_login")
+    end = dt.datetime.combine(latest_date(present, "login_date") + dt.timedelta(days=1), dt.time())
     return propensity.payer_propensity(*[logs[n] for n in names], end)

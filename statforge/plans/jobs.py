@@ -9,7 +9,6 @@ Each day's rows are written together; other days are not touched.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from collections.abc import Mapping
 
@@ -22,6 +21,7 @@ from statforge.operators.monetization import segment_daily_report, segment_stat_
 from statforge.operators.upsert import BROADCAST_MAX_DAYS, dedupe_stats, upsert_stats
 from statforge.plans.report import backfill_report, daily_report
 from statforge.sources import stats_store as store
+from statforge.sources.partitioned import finish_writes, read_marker, remove_own, write_marker
 
 
 def store_incoming(
@@ -41,6 +41,7 @@ def store_incoming(
     writing again.
     """
     small = n_days <= BROADCAST_MAX_DAYS
+    finish_writes(spark, stats_path)
     inc = incoming.persist()
     try:
         days = inc.select("created_date").distinct()
@@ -81,37 +82,6 @@ def backfill_stats_job(
     return store_incoming(spark, stats_path, incoming, refresh_time, (last - first).days + 1)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _read_marker(spark: SparkSession, path: str) -> dict | None:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return json.loads(data)
-
-
-def _write_marker(spark: SparkSession, path: str, content: dict) -> None:
-    """Write a small marker file atomically: to a new temporary name, then renamed."""
-    tmp, fs = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(json.dumps(content).encode()))
-    finally:
-        out.close()
-    final, _ = _fs(spark, path)
-    if not fs.rename(tmp, final):
-        raise RuntimeError(f"could not record {path}")
-
-
 def chunk_ranges(first_day: dt.date, last_day: dt.date, chunk_days: int) -> list[tuple[dt.date, dt.date]]:
     """Consecutive day ranges of at most ``chunk_days`` covering ``[first_day, last_day]``."""
     out, d = [], as_date(first_day)
@@ -143,19 +113,25 @@ def backfill_resume(
     replaced from that copy and a ``done`` marker is recorded. A restart
     skips done chunks, finishes a staged chunk from its copy (the table may
     already hold part of it) and recomputes the rest. ``stop_after`` ends the
-    run after that many chunks, to rehearse an interruption.
+    run after that many chunks, to rehearse an interruption. After the last
+    chunk the run is closed, and the next call with the same arguments starts
+    afresh, so rows that arrived meanwhile are counted.
     """
     first, last = as_date(first_day), as_date(last_day)
     tag = f"{first}_{last}_{int(run_offset.total_seconds() * 1_000_000)}"
-    base = f"{progress_path.rstrip('/')}/{tag}"
+    run = 0
+    while read_marker(spark, f"{progress_path.rstrip('/')}/{tag}/{run}.closed") is not None:
+        run += 1
+    base = f"{progress_path.rstrip('/')}/{tag}/{run}"
+    finish_writes(spark, stats_path)
     worked = 0
     for lo, hi in chunk_ranges(first, last, chunk_days):
         done_at, staged_at = f"{base}/{lo}.done", f"{base}/{lo}.staged"
-        if _read_marker(spark, done_at) is not None:
+        if read_marker(spark, done_at) is not None:
             continue
         if stop_after is not None and worked >= stop_after:
-            break
-        marker = _read_marker(spark, staged_at)
+            return store.read_stats(spark, stats_path)
+        marker = read_marker(spark, staged_at)
         own = marker is None
         if own:
             inc = backfill_report(spark, logs, lo, hi, run_offset).persist()
@@ -164,13 +140,14 @@ def backfill_resume(
             folder = f"{base}/{lo}-{uuid.uuid4().hex}"
             store.conform(merged).write.mode("errorifexists").parquet(folder)
             inc.unpersist()
-            _write_marker(spark, staged_at, {"folder": folder})
+            write_marker(spark, staged_at, {"folder": folder})
             marker = {"folder": folder}
         store.write_days(spark, None, stats_path, staged=marker["folder"])
-        _write_marker(spark, done_at, {"first": str(lo), "last": str(hi)})
+        write_marker(spark, done_at, {"first": str(lo), "last": str(hi)})
         if own:
-            store.remove_own(spark, marker["folder"])
+            remove_own(spark, marker["folder"])
         worked += 1
+    write_marker(spark, f"{base}.closed", {"first": str(first), "last": str(last)})
     return store.read_stats(spark, stats_path)
 
 

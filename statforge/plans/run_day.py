@@ -28,15 +28,20 @@ from statforge.functions.expressions import count_groups, hundredths_text, int_m
 from statforge.functions.expressions import case_guard as guard
 from statforge.operators.daily import LOG_OF_SOURCE, daily_statistics
 from statforge.plans import report as report_plans
-from statforge.plans.spans import data_span
+from statforge.plans.spans import data_span, latest_date
 from statforge.sources.logs import read_log, read_logs
 
 RUN_TIME = dt.timedelta(hours=6)
 
 
 def run_of(spark: SparkSession, folder: str) -> tuple[dt.datetime, dt.datetime, dt.datetime]:
-    """``(S, E, now)`` of the 06:00 run on the latest date of the folder's logs."""
-    _, last = data_span(read_logs(spark, folder))
+    """``(S, E, now)`` of the 06:00 run on the latest date of the presence table.
+
+    That table is dated by the process that fills it. The logs carry the
+    players' clocks, and one that runs ahead would move the run to a day that
+    has hardly begun.
+    """
+    last = latest_date(read_log(spark, folder, "daily_unique_login"), "login_date")
     now = dt.datetime.combine(last, dt.time()) + RUN_TIME
     start, end = day_bounds(now)
     return start, end, now
@@ -136,8 +141,9 @@ def join_aggregates_on_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scalar_subquery(spark: SparkSession, folder: str) -> DataFrame:
-    """The one-value subquery of the cumulative count: signup rows before the end of the measured day."""
-    return filter_before_cutoff(spark, folder).agg(F.count(F.lit(1)).alias("value"))
+    """One row whose value is a subquery in the select list: signup rows before the end of the measured day."""
+    before = filter_before_cutoff(spark, folder).agg(F.count(F.lit(1)))
+    return spark.range(1).select(before.scalar().alias("value"))
 
 
 def project_stat_row(spark: SparkSession, folder: str) -> DataFrame:

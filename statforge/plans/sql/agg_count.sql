@@ -1,14 +1,6 @@
 -- Number of login rows of the measured day.
 WITH span AS (
-    SELECT max(l) AS l FROM (
-        SELECT max(CAST(log_time AS DATE)) AS l FROM signup_log
-        UNION ALL SELECT max(CAST(login_date AS DATE)) FROM daily_unique_login
-        UNION ALL SELECT max(CAST(log_time AS DATE)) FROM purchase_cash_log
-        UNION ALL SELECT max(CAST(ccu_time AS DATE)) FROM ccu_log
-        UNION ALL SELECT max(CAST(log_time AS DATE)) FROM withdrawal_log
-        UNION ALL SELECT max(CAST(log_time AS DATE)) FROM logout_log
-        UNION ALL SELECT max(CAST(log_time AS DATE)) FROM login_log
-        UNION ALL SELECT max(CAST(create_time AS DATE)) FROM effective_signup_log)
+    SELECT max(CAST(login_date AS DATE)) AS l FROM daily_unique_login
 ), run AS (
     SELECT CAST(l - INTERVAL 1 DAY AS TIMESTAMP) AS s, CAST(l AS TIMESTAMP) AS e,
            CAST(l AS TIMESTAMP) + INTERVAL 6 HOUR AS now

@@ -4,36 +4,20 @@ Writes replace whole day partitions (dynamic partition overwrite), so a
 rewrite touches only the days it carries and each day's rows land together.
 The rows to write are first materialized as a staging table in the shared
 checkpoint folder: the target is then overwritten from the staging copy, never
-from a plan that still reads the target, and a restarted job can finish a
-write from that copy.
+from a plan that still reads the target, and the next job finishes a killed
+write from that copy (see ``partitioned``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statforge.functions.days import date_lit
 from statforge.schemas import GAME_STAT_COLUMNS, GAME_STAT_SCHEMA
-from statforge.session import checkpoint_dir
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run (a staging copy)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(p, True)
+from statforge.sources.partitioned import read_own, remove_own, replace_partitions, stage
 
 
 def conform(stats: DataFrame) -> DataFrame:
@@ -44,9 +28,7 @@ def conform(stats: DataFrame) -> DataFrame:
 
 def read_stats(spark: SparkSession, path: str) -> DataFrame:
     """The stored table, or an empty one with its schema when nothing is stored yet."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], GAME_STAT_SCHEMA)
-    return conform(spark.read.parquet(path))
+    return conform(read_own(spark, path, GAME_STAT_SCHEMA))
 
 
 def scan_stats_for_day(stats: DataFrame, day: dt.date) -> DataFrame:
@@ -60,13 +42,6 @@ def stats_for_days(stats: DataFrame, first_day: dt.date, last_day: dt.date) -> D
     return stats.where((d >= date_lit(first_day)) & (d <= date_lit(last_day)))
 
 
-def stage(spark: SparkSession, rows: DataFrame, label: str = "stats") -> str:
-    """Write ``rows`` to a new folder under the checkpoint folder and return its path."""
-    path = f"{checkpoint_dir(spark).rstrip('/')}/staging-{label}-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def write_days(spark: SparkSession, rows: DataFrame, path: str, staged: str | None = None) -> None:
     """Replace the day partitions present in ``rows`` at ``path``; other days stay.
 
@@ -76,15 +51,8 @@ def write_days(spark: SparkSession, rows: DataFrame, path: str, staged: str | No
     """
     own_stage = staged is None
     if own_stage:
-        staged = stage(spark, conform(rows))
-    (
-        spark.read.parquet(staged)
-        .repartition("created_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("created_date")
-        .parquet(path)
-    )
+        staged = stage(spark, conform(rows), "stats")
+    replace_partitions(spark, staged, GAME_STAT_SCHEMA, path, "created_date")
     if own_stage:
         remove_own(spark, staged)
 

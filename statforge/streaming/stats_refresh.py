@@ -28,7 +28,8 @@ from statforge.functions.days import as_date, day_of
 from statforge.plans.jobs import store_incoming
 from statforge.plans.report import backfill_report
 from statforge.schemas import LOG_NAMES, LOG_SCHEMAS, REQUIRED, TIME_COLUMN
-from statforge.sources.logs import read_logs
+from statforge.sources.logs import log_path
+from statforge.sources.partitioned import read_own
 from statforge.sources.stats_store import read_stats
 from statforge.streaming.queries import log_stream, run
 
@@ -89,7 +90,13 @@ def stats_stream_refresh(
                 return
             lo = min([a for _, a, _ in relevant] + [max(first, a) for a in signup_hit])
             hi = last if signup_hit else max(b for _, _, b in relevant)
-        logs = read_logs(spark_b, landing_folder)
+        # A log without rows so far has no data file to take its columns from.
+        logs = {
+            name: read_own(
+                spark_b, log_path(landing_folder, name), T.StructType([LOG_SCHEMAS[name][c] for c in REQUIRED[name]])
+            )
+            for name in LOG_NAMES
+        }
         report = backfill_report(spark_b, logs, lo, hi)
         store_incoming(spark_b, stats_path, report, refresh_time, (hi - lo).days + 1)
 
