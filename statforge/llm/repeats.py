@@ -28,7 +28,7 @@ LENGTH = 400
 #: Different surroundings of one anchor that are sorted together; more are compared window by window.
 MAX_GROUP = 200
 #: Bytes searched at once; a longer document is still searched whole.
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 _VALUES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
