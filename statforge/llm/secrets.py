@@ -73,14 +73,16 @@ def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     so_far = document.partitionBy("doc_id", "text_key", "kind").orderBy("pos")
     placed = once.withColumn("end", F.sum(F.col("gap") + F.col("span")).over(so_far)).withColumn(
         "start", F.col("end") - F.col("span")
-    ).where("valid or kind is null")
+    )
     names = [k[0] for k in KINDS]
-    partner = F.col("kind").isin(names.index("access"), names.index("endpoint"))
+    # Matches that are too short still take up their text; they count for nothing else.
+    partner = F.col("valid") & F.col("kind").isin(names.index("access"), names.index("endpoint"))
     in_order = document.orderBy("start", "kind")
     before = F.last(F.when(partner, F.col("end")), True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after = F.first(F.when(partner, F.col("start")), True).over(in_order.rowsBetween(1, Window.unboundedFollowing))
     linked = (F.col("start") - F.col("before")).between(0, scope) | (F.col("after") - F.col("end")).between(0, scope)
-    counts = F.col("kind").isin([names.index(k) for k in BASE]) | ((F.col("kind") == names.index("key")) & linked)
+    sure = F.col("kind").isin([names.index(k) for k in BASE])
+    counts = F.col("valid") & (sure | ((F.col("kind") == names.index("key")) & linked))
     return (
         placed.withColumn("before", before).withColumn("after", after)
         .groupBy("doc_id", "text_key")
