@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import re
+import sys
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -32,16 +34,19 @@ class _Words(dict):
     """Ids, as bytes, by word of a vocabulary that lower-cases and drops white space."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
-        self.tokenizer, self.dtype, self.pieces = tokenizer, dtype, tokenizer.model.tokenize
+        self.tokenizer, self.pieces = tokenizer, tokenizer.model.tokenize
+        self.code = "H" if dtype == "<u2" else "I"
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > 1 and word[-1] in ".,;:!?" and _LETTERS(word[-2]):
             ids = self[word[:-1]] + self[word[-1]]
-        elif _LATIN(low := word.lower()) and _LETTERS(word):
-            shown = low.encode().decode("latin-1").translate(_BYTES)
-            ids = np.array([t.id for t in self.pieces(shown)], self.dtype).tobytes()
+        elif _LETTERS(word) and word != (low := word.lower()) and _LATIN(low):
+            ids = self[low]
+        elif _LATIN(word):
+            shown = word.encode().decode("latin-1").translate(_BYTES)
+            ids = array(self.code, [t.id for t in self.pieces(shown)]).tobytes()
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+            ids = array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
@@ -54,24 +59,25 @@ class _SpacedWords(dict):
     """Ids, as bytes, by word after a space, of a byte-level vocabulary; a key may start with a line end instead."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
-        self.tokenizer, self.dtype, self.pieces = tokenizer, dtype, tokenizer.model.tokenize
+        self.tokenizer, self.pieces = tokenizer, tokenizer.model.tokenize
+        self.code = "H" if dtype == "<u2" else "I"
 
     def __missing__(self, word: str) -> bytes:
         body = word.removeprefix("\n")
         if body.split() != [body]:
             raise _Entangled
         if len(word) > 1 and word[-1] in ".,;:!?" and _LETTERS(word[-2]):
-            stop = np.array([t.id for t in self.pieces(word[-1])], self.dtype).tobytes()
+            stop = array(self.code, [t.id for t in self.pieces(word[-1])]).tobytes()
             ids = self[word[:-1]] + stop
         elif _LETTERS(word):
             shown = f" {word}".encode().decode("latin-1").translate(_BYTES)
-            ids = np.array([t.id for t in self.pieces(shown)], self.dtype).tobytes()
+            ids = array(self.code, [t.id for t in self.pieces(shown)]).tobytes()
         elif _LETTERS(body):
             shown = [part.encode().decode("latin-1").translate(_BYTES) for part in ("\n", body)]
-            ids = np.array([t.id for part in shown for t in self.pieces(part)], self.dtype).tobytes()
+            ids = array(self.code, [t.id for part in shown for t in self.pieces(part)]).tobytes()
         else:
             text = word if word[:1] == "\n" else f" {word}"
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+            ids = array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
@@ -96,6 +102,9 @@ class TokenCache:
             parts = json.load(source)
         normal, cut = json.dumps(parts["normalizer"]), parts["pre_tokenizer"] or {}
         self.words = self.spaced = None
+        # Cached ids have the machine's byte order; the few big-endian ones encode whole texts.
+        if sys.byteorder == "big":
+            return
         if '"Lowercase"' in normal and '"Removed"' in json.dumps(cut):
             self.words = _Words(self.tokenizer, self.dtype)
         elif parts["normalizer"] is None and cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]:
