@@ -10,19 +10,23 @@ which measures the day before and counts withdrawals up to 06:00.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statforge.operators.daily import LOG_OF_SOURCE, SOURCES_OF, metric
 from statforge.plans import report as report_plans
-from statforge.operators import activity, anomalies, approx, ccu, cohorts, devices, quality, sessions
+from statforge.operators import accounts, activity, anomalies, approx, ccu, cohorts, devices, quality, sessions
 from statforge.operators import monetization as money
-from statforge.operators import churn, propensity, segments
+from statforge.operators import churn, growth, propensity, segments
 from statforge.operators import stat_views as views
 from statforge.operators import upsert as up
+from statforge.plans import jobs
 from statforge.plans.spans import data_span, latest_date
 from statforge.schemas import EVENT_LOGS, LOG_NAMES
+from statforge.session import checkpoint_dir
 from statforge.sources import stats_store as store
 from statforge.sources.logs import read_log, read_logs
 from statforge.sources.logs import scan_logs as scan_logs_op
@@ -517,3 +521,56 @@ def payer_propensity(spark: SparkSession, folder: str) -> DataFrame:
     present = read_log(spark, folder, "daily_unique_login")
     end = dt.datetime.combine(latest_date(present, "login_date") + dt.timedelta(days=1), dt.time())
     return propensity.payer_propensity(*[logs[n] for n in names], end)
+
+
+def client_version_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts, payers and revenue by the client version each account still runs."""
+    logins = read_log(spark, folder, "login_log", ["log_idx", "log_time", "account_idx", "client_version"])
+    purchases = _full(spark, folder, "purchase_cash_log")["purchase_cash_log"]
+    first, last = data_span({"login_log": logins, "purchase_cash_log": purchases})
+    return accounts.client_version_impact(logins, purchases, first, last)
+
+
+def monthly_growth_report(spark: SparkSession, folder: str) -> DataFrame:
+    """New, retained, returned and lost accounts, signups, payers and revenue per month."""
+    names = ("daily_unique_login", "signup_log", "purchase_cash_log")
+    logs, first, last = _spanned(spark, folder, *names)
+    return growth.monthly_growth_report(spark, *[logs[n] for n in names], first, last)
+
+
+def purchases_in_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase with the session it was made in."""
+    names = ("purchase_cash_log", "login_log", "logout_log")
+    logs = _full(spark, folder, *names)
+    return sessions.purchases_in_sessions(*[logs[n] for n in names])
+
+
+def ccu_from_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Average and peak of sessions online at once per day, without the concurrency samples."""
+    logs, first, last = _spanned(spark, folder, "login_log", "logout_log")
+    pairs = sessions.session_pairing(logs["login_log"], logs["logout_log"])
+    return sessions.ccu_from_sessions(spark, pairs, first, last)
+
+
+def report_distortion(spark: SparkSession, folder: str, internal_accounts: Collection[int] = ()) -> DataFrame:
+    """Each daily statistic with and without repeated log rows and ``internal_accounts``."""
+    logs, first, last = _spanned(spark, folder, *[n for n in LOG_NAMES if n != "ccu_log"])
+    return report_plans.report_distortion(spark, logs, first, last, internal_accounts)
+
+
+def _new_table(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def account_profiles_job(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the account table to ``out_path``, by default a new folder beneath the checkpoint folder."""
+    logs = _full(spark, folder, *[n for n in LOG_NAMES if n != "ccu_log"])
+    return jobs.account_profiles_job(spark, logs, out_path or _new_table(spark, "account-profiles"))
+
+
+def fill_presence_job(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the completed presence table to ``out_path``, by default a new folder beneath the checkpoint folder."""
+    presence = _full(spark, folder, "daily_unique_login")["daily_unique_login"]
+    logs, first, last = _spanned(spark, folder, "login_log")
+    out = out_path or _new_table(spark, "presence")
+    return jobs.fill_presence_job(spark, presence, logs["login_log"], out, first, last)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from statforge.functions.days import DAY, as_date, date_lit
 from statforge.operators import quality
+from statforge.operators.accounts import account_profiles
+from statforge.operators.activity import filled_presence
 from statforge.operators.monetization import segment_daily_report, segment_stat_rows
 from statforge.operators.upsert import BROADCAST_MAX_DAYS, dedupe_stats, upsert_stats
 from statforge.plans.report import backfill_report, daily_report
@@ -209,3 +211,21 @@ def dedupe_logs(spark: SparkSession, logs: Mapping[str, DataFrame], out_folder:
         )
         rows.append((name, int(counts[0]), int(counts[1]), int(counts[0] - counts[1])))
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint, removed bigint")
+
+
+def account_profiles_job(spark: SparkSession, logs: Mapping[str, DataFrame], out_path: str) -> DataFrame:
+    """Write one profile row per account to the new table ``out_path`` and return it as stored."""
+    return _written(account_profiles(logs), out_path)
+
+
+def fill_presence_job(
+    spark: SparkSession, presence: DataFrame, login_log: DataFrame, out_path: str, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
+    """Write the presence table, completed from the login log, to the new table ``out_path`` and return it as stored."""
+    return _written(filled_presence(presence, login_log, first_day, last_day), out_path)
+
+
+def _written(table: DataFrame, out_path: str) -> DataFrame:
+    """A new table: the write fails if ``out_path`` exists, so no earlier table is ever replaced."""
+    table.write.parquet(out_path)
+    return table.sparkSession.read.schema(table.schema).parquet(out_path)

@@ -10,7 +10,7 @@ error layout could not have stored.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,3 +165,34 @@ def strict_report(report: DataFrame) -> DataFrame:
 def day_after(day: dt.date, offset: dt.timedelta = dt.timedelta(0)) -> dt.datetime:
     """The run time whose report measures ``day``: the next midnight plus ``offset``."""
     return dt.datetime.combine(as_date(day) + DAY, dt.time()) + offset
+
+
+def report_distortion(
+    spark: SparkSession,
+    logs: Mapping[str, DataFrame],
+    first_day: dt.date,
+    last_day: dt.date,
+    internal_accounts: Collection[int] = (),
+) -> DataFrame:
+    """Each statistic as reported, and as it is without repeated log rows and ``internal_accounts``.
+
+    The concurrency statistics (types 6 to 8) are left out, since their
+    samples name neither accounts nor rows. ``logs`` needs ``log_idx`` where a
+    log has one. Rows without an account stay in both.
+    """
+    kept = [m for m in METRICS if m.code not in (6, 7, 8)]
+
+    def values(source: Mapping[str, DataFrame], name: str) -> DataFrame:
+        wide = daily_statistics(spark, source, as_date(first_day), as_date(last_day), names=[m.name for m in kept])
+        rows = F.array(*[
+            F.struct(F.lit(m.code).alias("type"), F.col(m.name).cast("decimal(38,2)").alias(name)) for m in kept
+        ])
+        return wide.select("created_date", F.inline(rows))
+
+    def cleaned(log: DataFrame) -> DataFrame:
+        if internal_accounts and "account_idx" in log.columns:
+            log = log.where(F.col("account_idx").isNull() | ~F.col("account_idx").isin(*internal_accounts))
+        return log.dropDuplicates(["log_idx"]) if "log_idx" in log.columns else log
+
+    corrected = values({n: cleaned(log) for n, log in logs.items()}, "corrected")
+    return values(logs, "reported").join(corrected, ["created_date", "type"])

@@ -14,6 +14,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statforge.session import checkpoint_dir
@@ -79,7 +80,8 @@ def read_own(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def _overwrite(spark: SparkSession, write: dict, path: str) -> None:
     staged = spark.read.schema(StructType.fromJson(write["schema"])).parquet(write["folder"])
     (
-        staged.repartition(write["partition"])
+        # One file for a small partition, several tasks for a large one.
+        staged.hint("rebalance", F.col(write["partition"]))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(write["partition"])
