@@ -117,17 +117,24 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
         prints = cell["fingerprint"].to_numpy().view(np.uint64)
         change = cell["change"].to_numpy()
         order = np.argsort(change, kind="stable")
-        values, owners = [], []
+        values, owners, flipped = [], [], []
         for part in np.split(order, np.flatnonzero(np.diff(change[order])) + 1):
             masks = flips[int(change[part[0]])]
             values.append((prints[part][:, None] ^ masks[None, :]).ravel())
             owners.append(np.repeat(part.astype(np.int32), len(masks)))
+            if max_bits % 2:
+                flipped.append(np.tile(np.bitwise_count(masks), len(part)))
         value, owner = np.concatenate(values), np.concatenate(owners)
-        del values, owners
-        order = np.argsort(value)
+        # Each variant links its owners to the first. With an odd distance that must be one with the fewest flips:
+        # two owners at the full radius may lie too far apart.
+        order = np.lexsort((np.concatenate(flipped), value)) if flipped else np.argsort(value)
+        del values, owners, flipped
         value, owner = value[order], owner[order]
-        same = np.flatnonzero(value[1:] == value[:-1])
-        pairs = np.unique(np.sort(np.stack([owner[same], owner[same + 1]]), axis=0), axis=1)
+        repeated = value[1:] == value[:-1]
+        same = np.flatnonzero(repeated) + 1
+        starts = np.flatnonzero(np.append(True, ~repeated))
+        first = starts[np.searchsorted(starts, same, "right") - 1]
+        pairs = np.unique(np.sort(np.stack([owner[first], owner[same]]), axis=0), axis=1)
         a, b = pairs[:, np.bitwise_count(prints[pairs[0]] ^ prints[pairs[1]]) <= max_bits]
         low = np.arange(len(prints))
         while True:
