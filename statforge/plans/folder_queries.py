@@ -28,7 +28,7 @@ from statforge.plans.spans import data_span, latest_date
 from statforge.schemas import EVENT_LOGS, LOG_NAMES
 from statforge.session import checkpoint_dir
 from statforge.sources import stats_store as store
-from statforge.sources.logs import read_log, read_logs
+from statforge.sources.logs import log_path, read_log, read_logs
 from statforge.sources.logs import scan_logs as scan_logs_op
 
 # Time of day at which the scheduled daily run is taken to start.
@@ -574,3 +574,13 @@ def fill_presence_job(spark: SparkSession, folder: str, out_path: str | None = N
     logs, first, last = _spanned(spark, folder, "login_log")
     out = out_path or _new_table(spark, "presence")
     return jobs.fill_presence_job(spark, presence, logs["login_log"], out, first, last)
+
+
+def erase_closed_accounts_job(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the logs without the personal data of accounts closed 30 days before the latest presence date's run.
+
+    The new logs go to ``out_folder``, by default a new folder beneath the checkpoint folder.
+    """
+    logs = {n: spark.read.parquet(log_path(folder, n)) for n in LOG_NAMES if n != "ccu_log"}
+    as_of = dt.datetime.combine(latest_date(logs["daily_unique_login"], "login_date"), dt.time()) + RUN_TIME
+    return jobs.erase_closed_accounts_job(spark, logs, out_folder or _new_table(spark, "erased-logs"), as_of)

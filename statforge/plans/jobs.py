@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statforge.functions.days import DAY, as_date, date_lit
-from statforge.operators import quality
+from statforge.operators import erasure, quality
 from statforge.operators.accounts import account_profiles
 from statforge.operators.activity import filled_presence
 from statforge.operators.monetization import segment_daily_report, segment_stat_rows
 from statforge.operators.upsert import BROADCAST_MAX_DAYS, dedupe_stats, upsert_stats
 from statforge.plans.report import backfill_report, daily_report
 from statforge.sources import stats_store as store
-from statforge.sources.partitioned import finish_writes, read_marker, remove_own, write_marker
+from statforge.sources.logs import log_path
+from statforge.sources.partitioned import finish_writes, read_marker, remove_own, stage, write_marker
 
 
 def store_incoming(
@@ -225,6 +226,43 @@ def fill_presence_job(
     return _written(filled_presence(presence, login_log, first_day, last_day), out_path)
 
 
+def erase_closed_accounts_job(
+    spark: SparkSession,
+    logs: Mapping[str, DataFrame],
+    out_folder: str,
+    as_of: dt.datetime,
+    grace: dt.timedelta = dt.timedelta(days=30),
+) -> DataFrame:
+    """Write each log to ``out_folder`` without the personal data of accounts closed at least ``grace`` before ``as_of``.
+
+    All rows stay, so every statistic does. Erased accounts get new numbers and
+    lose their characters' names; devices that nobody else used get new keys,
+    both alike in all logs. The tables that link old and new values exist only
+    while the job runs; after a kill, delete the ``staging-erased-*`` folders
+    beneath the checkpoint folder. Returns per log ``table_name, row_count,
+    erased_rows, erased_accounts``, counted in what was written.
+    """
+    below = erasure.lowest_account(logs)
+    links: list[str] = []
+
+    def kept(rows: DataFrame, label: str) -> DataFrame:
+        links.append(stage(spark, rows, f"erased-{label}"))
+        return spark.read.schema(rows.schema).parquet(links[-1])
+
+    try:
+        closed = erasure.accounts_to_erase(logs["withdrawal_log"], as_of, grace)
+        numbers = kept(erasure.new_numbers(kept(erasure.drawn_order(closed), "order"), below), "accounts")
+        devices = kept(erasure.new_devices(logs, numbers), "devices")
+        written = {
+            name: _written(erasure.without_personal_data(log, numbers, devices), log_path(out_folder, name))
+            for name, log in logs.items()
+        }
+    finally:
+        for path in links:
+            remove_own(spark, path)
+    return erasure.erasure_summary(written, below)
+
+
 def _written(table: DataFrame, out_path: str) -> DataFrame:
     """A new table: the write fails if ``out_path`` exists, so no earlier table is ever replaced."""
     table.write.parquet(out_path)
