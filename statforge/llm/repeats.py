@@ -29,6 +29,8 @@ LENGTH = 400
 MAX_GROUP = 200
 #: Bytes searched at once; a longer document is still searched whole.
 _SLICE = 2 << 20
+#: Window hashes that a task holds before it hands on their counts; about 30 MB while they are combined.
+_HELD = 1 << 19
 _VALUES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -194,11 +196,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_group: int = MAX_G
         return starts, found.hashes(starts, starts + length)
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts are combined over a task's slices, since a crowded passage recurs in most of them."""
+        hashes, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for _, own in _by_slice(batches):
             found = find_anchors(own, length)
-            hashes = window_hashes(found, np.flatnonzero(crowded.contains(found.key)))[1]
-            hashes, times = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["hash", "times"])
+            new = window_hashes(found, np.flatnonzero(crowded.contains(found.key)))[1]
+            known = np.concatenate((hashes, new))
+            counts = np.concatenate((times, np.ones(len(new), np.int64)))
+            hashes, which = np.unique(known, return_inverse=True)
+            times = np.zeros(len(hashes), np.int64)
+            np.add.at(times, which, counts)
+            if len(hashes) > _HELD:
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["hash", "times"])
+                hashes, times = hashes[:0], times[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["hash", "times"])
 
     if crowded.hashes.starts[-1]:
         windows = texts.mapInArrow(count_windows, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
