@@ -16,10 +16,10 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     # A shorter run of hex digits is no match; stating the length here skips the many in prose.
     ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
-    # Weak on its own: the shape of a secret access key, with a character that no hex digest has.
+    # Weak on its own: the shape of a secret access key, with a character that no hex digest has. It may follow "=".
     (
         "key",
-        r"(?<![A-Za-z0-9/+=])(?=[0-9a-f]{0,39}[^0-9a-f])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])",
+        r"(?<![A-Za-z0-9/+])(?=[0-9a-f]{0,39}[^0-9a-f])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])",
         0,
         40,
     ),
