@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,6 @@ SENTENCES = {
     "apache-grant": "licensed under the apache license, version 2.0 (the license)",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "gpl3-notice": "this work is licensed under the gnu general public license, version 3",
-    "gpl-free": (
-        "this program is free software: you can redistribute it and/or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation, either version 3 of the license, or (at your "
-        "option) any later version"
-    ),
-    "gpl-hope": (
-        "this program is distributed in the hope that it will be useful, but without any warranty; without even the "
-        "implied warranty of merchantability or fitness for a particular purpose"
-    ),
     "bsd-grant": (
         "redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met"
@@ -61,6 +54,22 @@ SENTENCES = {
     "cc-by-notice": "licensed under cc by 4.0",
     "cc-by-sa-notice": "licensed under cc by-sa 4.0",
 }
+#: The GNU licences share their notice: what may be done under which licence, then the version.
+GNU = {
+    "GPL": ("general public license", ("2", "3")),
+    "LGPL": ("lesser general public license", ("2.1", "3")),
+    "AGPL": ("affero general public license", ("3",)),
+}
+SENTENCES |= {
+    f"{family.lower()}-free": (
+        f"you can redistribute it and/or modify it under the terms of the gnu {title} as published by the free software "
+        "foundation"
+    )
+    for family, (title, _) in GNU.items()
+} | {
+    f"version-{v}-or-later": f"either version {v} of the license, or (at your option) any later version"
+    for v in ("2", "2.1", "3")
+}
 
 #: Licence and the sentences that state it, in this order with no other known sentence between.
 RULES = (
@@ -69,7 +78,11 @@ RULES = (
     ("MIT", ("mit-notice-2",)),
     ("Apache-2.0", ("apache-grant", "apache-compliance")),
     ("Apache-2.0", ("apache-notice",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-hope")),
+    *(
+        (f"{family}-{v if '.' in v else v + '.0'}-or-later", (f"{family.lower()}-free", f"version-{v}-or-later"))
+        for family, (_, versions) in GNU.items()
+        for v in versions
+    ),
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
@@ -81,14 +94,20 @@ RULES = (
 )
 #: A text with none of these words holds no known sentence.
 CUE = r"(?i)licen[sc]e|permission|redistribut|copyright|warranty"
+#: Where a sentence ends: not after the "v." of a version, but before the version in a GNU notice, whatever its sign.
+STOP = r"(?<=[.;:])(?<!\bv\.)\s+|,\s+(?=either\s+version\s)"
 
 
 def _known(pieces: Column) -> Column:
     """Identifiers of the known sentences among ``pieces``, in order."""
     table = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
+    even = lambda s: F.regexp_replace(s, r"\s+", " ")
     # List numbers and comment signs may stand before a sentence, its stop or a colon after it.
-    bare = lambda s: F.regexp_replace(s, r"^[\s\d.)*#/-]*(?=[a-z])|[\s.;:,]+$", "")
-    return F.filter(F.transform(pieces, lambda s: F.try_element_at(table, bare(s))), lambda s: s.isNotNull())
+    bare = lambda s: F.regexp_replace(even(s), r"^[\s\d.)*#/-]*(?=[a-z])|[\s.;:,]+$", "")
+    # The third BSD condition names the holder.
+    holder = r"^neither the names? of .+? nor the names of (?:its|their|any) contributors"
+    plain = lambda s: F.regexp_replace(bare(s), holder, "neither the name of the copyright holder nor the names of its contributors")
+    return F.filter(F.transform(pieces, lambda s: F.try_element_at(table, plain(s))), lambda s: s.isNotNull())
 
 
 def license_report(docs: DataFrame) -> DataFrame:
@@ -97,9 +116,10 @@ def license_report(docs: DataFrame) -> DataFrame:
     Texts are lower-cased, quotes dropped and white space evened out; each
     sentence is then looked up among the known ones, and the sequence of
     identifiers compared with the ordered rules. Sentences may run over line
-    ends, and a notice may stand on a line of its own between lines without a
-    full stop, so the text is cut both ways. ``sentences`` holds the sequence
-    found over line ends if there is any, else the one found line by line.
+    ends, and a title, a copyright line or a notice may stand in a paragraph or
+    on a line of its own without a full stop, so the text is cut all three
+    ways. ``sentences`` holds the longest sequence found, over line ends if
+    there are several.
     A three-clause text also fits the two-clause rule; only the longer is
     reported. Documents that state no licence, null texts included, get two
     empty strings.
@@ -107,24 +127,18 @@ def license_report(docs: DataFrame) -> DataFrame:
     Everything happens within the row, so nothing is shuffled.
     """
     plain = F.regexp_replace(F.lower("text"), "[\"'“”‘’`]", "")
-    stop = r"(?<=[.;:])\s+"
-    running = _known(F.split(F.regexp_replace(plain, r"\s+", " "), stop))
-    by_line = _known(F.split(plain, rf"\s*\n\s*|{stop}"))
+    cuts = {"running": STOP, "by_paragraph": rf"\s*\n\s*\n\s*|{STOP}", "by_line": rf"\s*\n\s*|{STOP}"}
     has_cue = F.coalesce(F.col("text").rlike(CUE), F.lit(False))
     none = F.array().cast("array<string>")
     sequences = docs.select(
-        "doc_id",
-        F.when(has_cue, running).otherwise(none).alias("running"),
-        F.when(has_cue, by_line).otherwise(none).alias("by_line"),
-    )
-    wrapped = lambda c: F.concat(F.lit(","), F.array_join(c, ","), F.lit(","))
-    fits = lambda ids: F.contains(wrapped("running"), F.lit(f",{','.join(ids)},")) | F.contains(
-        wrapped("by_line"), F.lit(f",{','.join(ids)},")
+        "doc_id", *[F.when(has_cue, _known(F.split(plain, cut))).otherwise(none).alias(name) for name, cut in cuts.items()]
     )
+    wrapped = [F.concat(F.lit(","), F.array_join(name, ","), F.lit(",")) for name in cuts]
+    fits = lambda ids: reduce(Column.__or__, [F.contains(w, F.lit(f",{','.join(ids)},")) for w in wrapped])
     stated = F.array_distinct(F.array_compact(F.array(*[F.when(fits(ids), F.lit(name)) for name, ids in RULES])))
     listed = F.when(F.array_contains(stated, "BSD-3-Clause"), F.array_remove(stated, "BSD-2-Clause")).otherwise(stated)
+    most = F.greatest(*[F.size(name) for name in cuts])
+    longest = F.coalesce(*[F.when(F.size(name) == most, F.col(name)) for name in cuts])
     return sequences.select(
-        "doc_id",
-        F.array_join(listed, ",").alias("licenses"),
-        F.array_join(F.when(F.size("running") > 0, F.col("running")).otherwise(F.col("by_line")), ",").alias("sentences"),
+        "doc_id", F.array_join(listed, ",").alias("licenses"), F.array_join(longest, ",").alias("sentences")
     )
