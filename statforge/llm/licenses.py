@@ -28,7 +28,7 @@ SENTENCES = {
     "apache-notice": "licensed under the apache license, version 2.0",
     "apache-grant": "licensed under the apache license, version 2.0 (the license)",
     "apache-compliance": "you may not use this file except in compliance with the license",
-    "gpl3-notice": "this work is licensed under the gnu general public license, version 3",
+    "gpl3-notice": "licensed under the gnu general public license, version 3",
     "bsd-grant": (
         "redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met"
@@ -92,10 +92,81 @@ RULES = (
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
 )
+#: Licences by the plain forms of their names, see :data:`PLAIN_NAME`.
+NAMES = {
+    "mit": "MIT",
+    "expat": "MIT",
+    "isc": "ISC",
+    "apache 2": "Apache-2.0",
+    "mpl 2": "MPL-2.0",
+    "unlicense": "Unlicense",
+    "zlib": "Zlib",
+    "boost 1": "BSL-1.0",
+    "bsl 1": "BSL-1.0",
+    "epl 1": "EPL-1.0",
+    "epl 2": "EPL-2.0",
+    "artistic 2": "Artistic-2.0",
+    "cc0": "CC0-1.0",
+    "cc0 1": "CC0-1.0",
+    "cc zero 1": "CC0-1.0",
+} | {
+    form.format(n): f"BSD-{n}-Clause" for n in (2, 3) for form in ("bsd {} clause", "{} clause bsd")
+} | {
+    "simplified bsd": "BSD-2-Clause", "new bsd": "BSD-3-Clause", "modified bsd": "BSD-3-Clause", "revised bsd": "BSD-3-Clause",
+} | {
+    f"{family} {v}{end}": f"{family.upper()}-{v if '.' in v else v + '.0'}-{'or-later' if 'later' in end else 'only'}"
+    for family, versions in (("gpl", ("2", "3")), ("lgpl", ("2", "2.1", "3")), ("agpl", ("3",)))
+    for v in versions
+    for end in ("", " only", " or later")
+} | {
+    f"cc {terms} {v}": f"CC-{terms.upper().replace(' ', '-')}-{v if '.' in v else v + '.0'}"
+    for terms in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd")
+    for v in ("1", "2", "2.5", "3", "4")
+}
+#: What turns a licence's name as written into its plain form, in this order.
+PLAIN_NAME = (
+    (r"\s*(?:[-–—,(\[]\s*)*\b(?:see|as found|found in|which|that can|as published by|as described|included in)\b[^;]*$", ""),
+    (r"\(at your option\)", ""),
+    (r"\([^)]*\)", " "),
+    (r"\b(?:licen[sc]es?|gnu|software|the|international|unported|generic|universal|public domain dedication)\b", " "),
+    (r"\bcreative commons\b", "cc"),
+    (r"\battribution\b", "by"),
+    (r"\bnon-?commercial\b", "nc"),
+    (r"\bshare-?alike\b", "sa"),
+    (r"\bno-?deriv(?:ative)?s\b", "nd"),
+    (r"\bmozilla public\b", "mpl"),
+    (r"\beclipse public\b", "epl"),
+    (r"\bgeneral public\b", "gpl"),
+    (r"\b(?:lesser|library) l?gpl\b", "lgpl"),
+    (r"\baffero a?gpl\b", "agpl"),
+    (r"(?:\bversion|v\.?)\s*(?=\d)", " "),
+    (r"(?<=\d)\.0\b", ""),
+    (r"(?<=\d)\+|[\s,-]+or[\s-]+(?:any[\s-]+)?(?:later|newer)(?:\s+version)?", " or later"),
+    (r"[\s,/-]+", " "),
+    (r"^(?:cc by|by) (?=by)", "cc "),
+    (r"^ | $", ""),
+)
+_GIVEN = (
+    r"(?:(?:licen[sc]ed|released|distributed|published|provided|(?:made )?available)(?: to \w+)?|"
+    r"you can redistribute it and/or modify it) under"
+)
+#: What may stand before a notice: a label, a copyright line, or its subject, unless that denies or questions it.
+LEAD = (
+    r"^(?:spdx-)?licen[sc]e(?:-identifier)?: |"
+    r"^(?:(?!(?:not|never|no|if|whether|unless)\b)\S+ ){1,10}?(?:is|are|(?:may|can) be)(?: also| now| hereby| dual)? "
+    rf"(?={_GIVEN})|^(?:copyright|\(c\)|©) (?:(?!not\b)\S+ ){{1,10}}?(?={_GIVEN})"
+)
+#: A notice up to the licence's name.
+NOTICE = rf"^{_GIVEN} (?:(?:the )?(?:terms|conditions)(?: and conditions)? of )?(?:the |an? )?"
+#: A line or sentence that is only a name counts if it reads as that of a licence.
+TITLE = r"licen[sc]e|^creative commons|^cc[ -]by|^cc0|^gnu "
+#: Comment marks at the start or end of a line.
+COMMENT = r"(?m)^[ \t]*(?:<!--|[#*/;%!|>]+|--+|(?:rem|dnl)\b)[ \t]*|[ \t]*(?:\*+/?|-->|#+)[ \t]*$"
 #: A text with none of these words holds no known sentence.
-CUE = r"(?i)licen[sc]e|permission|redistribut|copyright|warranty"
+CUE = r"(?i)licen[sc]e|permission|redistribut|copyright|warranty|creative commons|\bcc[ -]by|\bcc0|\bgnu\b|\bunder\b.{0,40}\b(?:mit|gpl|bsd)"
 #: Where a sentence ends: not after the "v." of a version, but before the version in a GNU notice, whatever its sign.
-STOP = r"(?<=[.;:])(?<!\bv\.)\s+|,\s+(?=either\s+version\s)"
+#: A label such as "License:" stays with what it names.
+STOP = r"(?<=[.;:])(?<!\bv\.)(?<!\blicen[sc]e:)(?<!\blicen[sc]e-identifier:)\s+|,\s+(?=either\s+version\s)"
 
 
 def _known(pieces: Column) -> Column:
@@ -107,7 +178,17 @@ def _known(pieces: Column) -> Column:
     # The third BSD condition names the holder.
     holder = r"^neither the names? of .+? nor the names of (?:its|their|any) contributors"
     plain = lambda s: F.regexp_replace(bare(s), holder, "neither the name of the copyright holder nor the names of its contributors")
-    return F.filter(F.transform(pieces, lambda s: F.try_element_at(table, plain(s))), lambda s: s.isNotNull())
+    led = lambda s: F.regexp_replace(s, LEAD, "")
+    names = F.create_map(*[F.lit(x) for form, name in NAMES.items() for x in (form, name)])
+
+    def named(s: Column) -> Column:
+        name = reduce(lambda c, form: F.regexp_replace(c, *form), PLAIN_NAME, F.regexp_replace(led(s), NOTICE, ""))
+        states = led(s).rlike(NOTICE) | s.rlike(r"^(?:spdx-)?licen[sc]e(?:-identifier)?: ") | led(s).rlike(TITLE)
+        # No notice is longer than this.
+        return F.when((F.length(s) < 400) & states, F.try_element_at(names, name))
+
+    known = lambda s: F.coalesce(F.try_element_at(table, s), F.try_element_at(table, led(s)), named(s))
+    return F.filter(F.transform(F.transform(pieces, plain), known), lambda s: s.isNotNull())
 
 
 def license_report(docs: DataFrame) -> DataFrame:
@@ -120,13 +201,18 @@ def license_report(docs: DataFrame) -> DataFrame:
     on a line of its own without a full stop, so the text is cut all three
     ways. ``sentences`` holds the longest sequence found, over line ends if
     there are several.
+    Comment marks around lines and what leads up to a notice ("this project
+    is") are passed over, and a notice or title may name any licence of
+    :data:`NAMES` in its usual forms. A family's name without a version, such
+    as "the GPL", states no licence.
+
     A three-clause text also fits the two-clause rule; only the longer is
     reported. Documents that state no licence, null texts included, get two
     empty strings.
 
     Everything happens within the row, so nothing is shuffled.
     """
-    plain = F.regexp_replace(F.lower("text"), "[\"'“”‘’`]", "")
+    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), "[\"'“”‘’`]", ""), COMMENT, "")
     cuts = {"running": STOP, "by_paragraph": rf"\s*\n\s*\n\s*|{STOP}", "by_line": rf"\s*\n\s*|{STOP}"}
     has_cue = F.coalesce(F.col("text").rlike(CUE), F.lit(False))
     none = F.array().cast("array<string>")
@@ -135,7 +221,10 @@ def license_report(docs: DataFrame) -> DataFrame:
     )
     wrapped = [F.concat(F.lit(","), F.array_join(name, ","), F.lit(",")) for name in cuts]
     fits = lambda ids: reduce(Column.__or__, [F.contains(w, F.lit(f",{','.join(ids)},")) for w in wrapped])
-    stated = F.array_distinct(F.array_compact(F.array(*[F.when(fits(ids), F.lit(name)) for name, ids in RULES])))
+    ruled = F.array_compact(F.array(*[F.when(fits(ids), F.lit(name)) for name, ids in RULES]))
+    # A notice that names its licence is known by the licence's own identifier.
+    named = F.filter(F.concat(*cuts), lambda s: s.isin(sorted(set(NAMES.values()))))
+    stated = F.array_distinct(F.concat(ruled, named))
     listed = F.when(F.array_contains(stated, "BSD-3-Clause"), F.array_remove(stated, "BSD-2-Clause")).otherwise(stated)
     most = F.greatest(*[F.size(name) for name in cuts])
     longest = F.coalesce(*[F.when(F.size(name) == most, F.col(name)) for name in cuts])
