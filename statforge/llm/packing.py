@@ -23,7 +23,7 @@ from statforge.llm.token_cache import token_cache
 SEQUENCE_TOKENS = 2048
 #: Sequences in a mixture window; each window holds the sources in their target proportions.
 WINDOW_SEQUENCES = 64
-#: Queues at most. With more sources than that, each queue serves those that hash to it.
+#: Queues at most for sources without a target. If there are more of them, each queue serves those that hash to it.
 MAX_QUEUES = 512
 PIECE = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
@@ -83,13 +83,23 @@ class Mixture:
             low += 1
 
 
-def _queue_names(docs: DataFrame) -> DataFrame:
-    """``docs`` with column ``queue``: the source, or a hash of it if there are more sources than queues."""
+def _queued(docs: DataFrame, targets: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
+    """``docs`` with column ``queue``, and the weights of the queues that do not weigh 1.
+
+    A source with a target has a queue of its own, and so have the others
+    unless they are too many; they then share queues, which weigh as much as
+    their sources together.
+    """
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    many = docs.select(source.alias("source")).distinct().limit(MAX_QUEUES + 1).count() > MAX_QUEUES
-    return docs.select(
-        "doc_id", "text", (F.pmod(F.xxhash64(source), F.lit(MAX_QUEUES)).cast("string") if many else source).alias("queue")
-    )
+    own = source.isin(list(targets))
+    others = docs.select(source.alias("source")).where(~own).distinct()
+    many = others.limit(MAX_QUEUES + 1).count() > MAX_QUEUES
+    # The first character tells a shared queue from a source named like it.
+    alone, shared = F.concat(F.lit("="), source), F.concat(F.lit("#"), F.pmod(F.xxhash64(source), F.lit(MAX_QUEUES)))
+    weights = {f"={name}": weight for name, weight in targets.items()}
+    if many and targets:
+        weights |= {r["queue"]: r["count"] for r in others.groupBy(shared.alias("queue")).count().collect()}
+    return docs.select("doc_id", "text", (F.when(own, alone).otherwise(shared) if many else alone).alias("queue")), weights
 
 
 def pack(
@@ -113,6 +123,12 @@ def pack(
     Sources without a target weigh 1. Documents are cut where a window or
     sequence ends. Null sources form one queue; null texts are their end id.
 
+    If more than :data:`MAX_QUEUES` sources have no target, they share that
+    many queues. Each window then holds the sources of a shared queue together
+    in their joint proportion, but not each of them in its own: within the
+    queue their documents follow one another as they are read. Sources with a
+    target always keep their own proportion.
+
     Texts are encoded once, in place, and written out with their position
     among the task's own tokens of the queue. The number of tokens before a
     task follows from one row per task and queue, so no queue is ever sorted
@@ -136,15 +152,16 @@ def pack(
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, queue string, part long, before long, doc_tokens long, ids binary"
-    encoded = settled(_queue_names(docs).mapInArrow(encode, columns), "packing")
+    queued, given = _queued(docs, targets or {})
+    encoded = settled(queued.mapInArrow(encode, columns), "packing")
     shares = encoded.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens")).checkpoint()
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = shares.select("queue", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base"))
-    # At most MAX_QUEUES rows.
+    # At most MAX_QUEUES rows and one for each target.
     totals = sorted((r["queue"], r["tokens"]) for r in shares.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect())
     number = {queue: i for i, (queue, _) in enumerate(totals)}
     sizes = [n for _, n in totals]
-    weights = [(targets or {}).get(queue, 1) for queue, _ in totals] if targets else sizes
+    weights = [given.get(queue, 1) for queue, _ in totals] if targets else sizes
     dtype, window = token_cache(tokenizer).dtype, sequence * WINDOW_SEQUENCES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
