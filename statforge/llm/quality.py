@@ -28,14 +28,15 @@ class RepeatLimits(NamedTuple):
     """What a document may repeat, counted in maximal repeated substrings of at least ``least_words`` words.
 
     ``covered`` is the largest share of the words' characters within them, and
-    ``longest`` the most words in one. A repeat counts towards ``longest``
-    only in a document of which it covers over a twentieth, so a long text may
-    quote itself once.
+    ``longest`` the most words in one. ``longest`` holds only where repeats
+    cover more than the share ``spared``, so a long text may quote itself once
+    but not hold a whole section twice.
     """
 
     least_words: int = 10
-    covered: float = 0.3
+    covered: float = 0.1
     longest: int = 100
+    spared: float = 0.03
 
 
 #: Words whose repeats are searched at once; one longer document is still searched whole.
@@ -118,7 +119,7 @@ def _measure(texts: list[str], limits: RepeatLimits) -> dict[str, np.ndarray]:
         "longest_repeat": longest,
         "repeated_share": share,
         "base_failed": failed,
-        "kept": ~failed & (share <= limits.covered) & ((longest <= limits.longest) | (share <= 0.05)),
+        "kept": ~failed & (share <= limits.covered) & ((longest <= limits.longest) | (share <= limits.spared)),
     }
 
 
