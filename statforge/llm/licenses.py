@@ -163,7 +163,10 @@ TITLE = r"licen[sc]e|^creative commons|^cc[ -]by|^cc0|^gnu "
 #: Comment marks at the start or end of a line.
 COMMENT = r"(?m)^[ \t]*(?:<!--|[#*/;%!|>]+|--+|(?:rem|dnl)\b)[ \t]*|[ \t]*(?:\*+/?|-->|#+)[ \t]*$"
 #: A text with none of these words holds no known sentence.
-CUE = r"(?i)licen[sc]e|permission|redistribut|copyright|warranty|creative commons|\bcc[ -]by|\bcc0|\bgnu\b|\bunder\b.{0,40}\b(?:mit|gpl|bsd)"
+CUE = (
+    r"(?i)licen[sc]e|permission|redistribut|copyright|warranty|creative commons|\bcc[ -]by|\bcc0|\bgnu\b|"
+    r"\bunder\b.{0,40}\b(?:mit|gpl|bsd)"
+)
 #: Where a sentence ends: not after the "v." of a version, but before the version in a GNU notice, whatever its sign.
 #: A label such as "License:" stays with what it names.
 STOP = r"(?<=[.;:])(?<!\bv\.)(?<!\blicen[sc]e:)(?<!\blicen[sc]e-identifier:)\s+|,\s+(?=either\s+version\s)"
