@@ -1,13 +1,15 @@
-"""The operators over the documents of a folder (``documents.parquet``), ready to run by name.
+"""The operators over the tables of a folder, ready to run by name.
 
 Each function takes the session and the folder, applies one operator with
-production parameters to every document and returns its result for each.
+production parameters to every row of ``documents.parquet`` (vector codes: of
+``embeddings.parquet``) and returns its result.
 Tokenizer files are read from the folder that the environment variable
 TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +19,21 @@ from statforge.llm.chunked_encoding import encoding_digests
 from statforge.llm.exact_dedup import exact_duplicates
 from statforge.llm.language_model import scores
 from statforge.llm.licenses import license_report
+from statforge.llm.mixing import cycled_weights, mix
 from statforge.llm.packing import pack
 from statforge.llm.quality import quality_report
 from statforge.llm.repeats import remove_repeats
 from statforge.llm.secrets import secret_report
 from statforge.llm.simhash import near_duplicates
+from statforge.llm.spelling import count_words, group_variants
 from statforge.llm.token_files import read_token_files, write_token_files
+from statforge.llm.vector_codes import compress, error_by_label
 
 #: The id that ends a document in the token files, and in packed sequences.
 FILE_END_ID = 2
 PACKED_END_ID = 1
+#: Weights of the sources in the training mixture, repeating.
+SOURCE_WEIGHTS = 3, 1, 2
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +103,25 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2,048 tokens."""
     return pack(_documents(spark, folder), word_tokenizer(), PACKED_END_ID, with_ids=False)
+
+
+def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mixture of one and a half times the corpus takes from every document."""
+    docs = _documents(spark, folder)
+    return mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, how far it is from the vector, and a digest of the codebooks."""
+    codes, books = compress(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return error_by_label(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every common enough word of the corpus, the words one letter away, and which of them it is a variant of."""
+    return group_variants(count_words(_documents(spark, folder)))
