@@ -2,14 +2,11 @@
 
 The key of a statistic row is ``(created_date, type, location, app_store)``;
 two keys match only when all four parts are equal and none is NULL, which is
-exactly what an equi-join gives. Incoming rows (a report: at most sixteen per
-day, or a breakdown) are the small side: they are broadcast when their day
-count is small, so the stored rows are never shuffled for the merge.
-
-``upsert_stats`` is the union of three disjoint parts: stored rows whose key
-no incoming row has (anti-join, kept unchanged), stored rows an incoming row
-replaces (inner join, all four value slots taken from the incoming row) and
-incoming rows whose key is not stored (anti-join, inserted).
+exactly what an equi-join gives. ``upsert_stats`` is one full outer join on the
+key: stored rows without a partner stay unchanged, those with one take all four
+value slots from the incoming row, and incoming rows without one are inserted.
+Nothing is broadcast, so neither side needs to be small. The separate views of
+a merge (matched, missing, updated) leave the choice of join to the optimizer.
 """
 
 from __future__ import annotations
@@ -24,19 +21,11 @@ from statforge.schemas import GAME_STAT_COLUMNS, REPORT_COLUMNS, STAT_KEY, STAT_
 
 KEY = list(STAT_KEY)
 
-# Incoming frames with no more distinct days than this are broadcast to the
-# merge joins; each day holds a bounded number of statistic rows.
-BROADCAST_MAX_DAYS = 20_000
-
 
 class DuplicateKeyError(ValueError):
     """Incoming statistic rows repeat a key."""
 
 
-def _small(incoming: DataFrame, small: bool | None) -> DataFrame:
-    return F.broadcast(incoming) if small else incoming
-
-
 def _stamp(refresh_time: dt.datetime | None):
     return refresh_stamp(refresh_time)
 
@@ -61,12 +50,12 @@ def check_unique_keys(incoming: DataFrame) -> None:
         raise DuplicateKeyError(f"incoming rows repeat keys: {[tuple(r[k] for k in KEY) for r in dup]}")
 
 
-def join_on_stat_key(existing: DataFrame, incoming: DataFrame, small: bool | None = True) -> DataFrame:
+def join_on_stat_key(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored and incoming rows sharing the full key, old and new values side by side."""
     inc = incoming.select(*KEY, *[F.col(s).alias(f"new_{s}") for s in STAT_SLOTS])
     old = existing.select(*KEY, *[F.col(s).alias(f"old_{s}") for s in STAT_SLOTS],
                           F.col("refresh_time").alias("old_refresh_time"))
-    return old.join(_small(inc, small), KEY, "inner").select(
+    return old.join(inc, KEY, "inner").select(
         *KEY, *[f"old_{s}" for s in STAT_SLOTS], "old_refresh_time", *[f"new_{s}" for s in STAT_SLOTS]
     )
 
@@ -91,44 +80,38 @@ def insert_missing_stats(
 
 
 def update_matched_stats(
-    existing: DataFrame, incoming: DataFrame, refresh_time: dt.datetime | None = None, small: bool | None = True
+    existing: DataFrame, incoming: DataFrame, refresh_time: dt.datetime | None = None
 ) -> DataFrame:
     """Stored rows an incoming row replaces: stored key, all four incoming slots, new stamp.
 
     The slots are replaced as a whole, NULLs included; several stored rows
     with one key all appear.
     """
-    pairs = join_on_stat_key(existing, incoming, small)
+    pairs = join_on_stat_key(existing, incoming)
     return pairs.select(
         *KEY, *[F.col(f"new_{s}").alias(s) for s in STAT_SLOTS], _stamp(refresh_time).alias("refresh_time")
     ).select(*GAME_STAT_COLUMNS)
 
 
-def untouched_stats(existing: DataFrame, incoming: DataFrame, small: bool | None = True) -> DataFrame:
-    """Stored rows whose key matches no incoming row (NULL key parts included), unchanged."""
-    return existing.join(_small(incoming.select(*KEY), small), KEY, "left_anti").select(*GAME_STAT_COLUMNS)
-
-
 def upsert_stats(
     existing: DataFrame,
     incoming: DataFrame,
     refresh_time: dt.datetime | None = None,
-    small: bool | None = True,
     check: bool = True,
 ) -> DataFrame:
     """The whole new table: untouched, updated and inserted rows.
 
-    ``small`` broadcasts the incoming rows to the joins; pass ``False`` for
-    an incoming frame spanning very many days. Applying the same incoming
-    twice gives the same table as once, apart from ``refresh_time``.
+    Applying the same incoming twice gives the same table as once, apart
+    from ``refresh_time``.
     """
     if check:
         check_unique_keys(incoming)
-    stamp = _stamp(refresh_time)
-    kept = untouched_stats(existing, incoming, small)
-    updated = update_matched_stats(existing, incoming, refresh_time, small)
-    inserted = anti_join_missing(incoming, existing).select(*REPORT_COLUMNS, stamp.alias("refresh_time"))
-    return kept.unionByName(updated).unionByName(inserted)
+    new = incoming.select(*REPORT_COLUMNS, _stamp(refresh_time).alias("refresh_time"), F.lit(True).alias("incoming"))
+    old, new = existing.alias("old"), new.alias("new")
+    same_key = [F.col(f"old.{k}") == F.col(f"new.{k}") for k in KEY]
+    return old.join(new, same_key, "full_outer").select(
+        *[F.when(F.col("new.incoming"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in GAME_STAT_COLUMNS]
+    )
 
 
 def dedupe_stats(stats: DataFrame) -> DataFrame:

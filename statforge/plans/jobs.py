@@ -1,7 +1,7 @@
 """Jobs that compute statistics and merge them into the stored table.
 
-Every job follows the same plan: compute the incoming rows, keep them once
-(they feed four joins), merge them with the stored rows of the same days
+Every job follows the same plan: compute the incoming rows, keep them (they
+are also checked and counted), merge them with the stored rows of the same days
 only, materialize the merged days, and replace exactly those day partitions.
 Each day's rows are written together; other days are not touched.
 """
@@ -15,12 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statforge.functions.days import DAY, as_date, date_lit
+from statforge.functions.days import DAY, as_date, date_lit, small_side
 from statforge.operators import erasure, quality
 from statforge.operators.accounts import account_profiles
 from statforge.operators.activity import filled_presence
 from statforge.operators.monetization import segment_daily_report, segment_stat_rows
-from statforge.operators.upsert import BROADCAST_MAX_DAYS, dedupe_stats, upsert_stats
+from statforge.operators.upsert import dedupe_stats, upsert_stats
 from statforge.plans.report import backfill_report, daily_report
 from statforge.sources import stats_store as store
 from statforge.sources.logs import log_path
@@ -32,25 +32,25 @@ def store_incoming(
     stats_path: str,
     incoming: DataFrame,
     refresh_time: dt.datetime | None,
-    n_days: int,
 ) -> DataFrame:
     """Merge ``incoming`` into the table at ``stats_path``; return the whole new table.
 
     Only stored rows of the days present in ``incoming`` take part in the
-    merge and only those day partitions are rewritten. The incoming rows
-    feed four joins, so they are computed once and kept (a lost cached block
-    is recomputed from the same logs). The returned frame reads the table as
+    merge and only those day partitions are rewritten. The incoming rows are
+    read several times, so they are computed once and kept (a lost cached block
+    is recomputed from the same logs). The list of their days is broadcast if
+    it is counted to be short, which prunes the scan of the stored table to
+    those partitions. The returned frame reads the table as
     written; a later write replaces the files it reads, so act on it before
     writing again.
     """
-    small = n_days <= BROADCAST_MAX_DAYS
     finish_writes(spark, stats_path)
     inc = incoming.persist()
     try:
         days = inc.select("created_date").distinct()
         existing = store.read_stats(spark, stats_path)
-        touched = existing.join(F.broadcast(days) if small else days, "created_date", "left_semi")
-        merged = upsert_stats(touched, inc, refresh_time, small=small)
+        touched = existing.join(small_side(days, days.count()), "created_date", "left_semi")
+        merged = upsert_stats(touched, inc, refresh_time)
         store.write_days(spark, merged, stats_path)
     finally:
         inc.unpersist()
@@ -67,7 +67,7 @@ def daily_stats_job(
     """The scheduled run: the day before ``now`` merged into the stored table."""
     if now is None:
         raise ValueError("now is required")
-    return store_incoming(spark, stats_path, daily_report(spark, logs, now), refresh_time, 1)
+    return store_incoming(spark, stats_path, daily_report(spark, logs, now), refresh_time)
 
 
 def backfill_stats_job(
@@ -82,7 +82,7 @@ def backfill_stats_job(
     """Recompute and store a whole range of days in one run."""
     first, last = as_date(first_day), as_date(last_day)
     incoming = backfill_report(spark, logs, first, last, run_offset)
-    return store_incoming(spark, stats_path, incoming, refresh_time, (last - first).days + 1)
+    return store_incoming(spark, stats_path, incoming, refresh_time)
 
 
 def chunk_ranges(first_day: dt.date, last_day: dt.date, chunk_days: int) -> list[tuple[dt.date, dt.date]]:
@@ -173,7 +173,7 @@ def refresh_stale_days(
     first, last = days[0], days[-1]
     report = backfill_report(spark, logs, first, last)
     wanted = F.col("created_date").isin([date_lit(d) for d in days])
-    return store_incoming(spark, stats_path, report.where(wanted), refresh_time, len(days))
+    return store_incoming(spark, stats_path, report.where(wanted), refresh_time)
 
 
 def dedupe_table(spark: SparkSession, stats: DataFrame, out_path: str) -> DataFrame:
@@ -193,7 +193,7 @@ def segment_stats_job(
     """Store the per-location and per-store breakdowns of a range next to the totals."""
     first, last = as_date(first_day), as_date(last_day)
     incoming = segment_stat_rows(segment_daily_report(spark, logs, first, last))
-    return store_incoming(spark, stats_path, incoming, refresh_time, (last - first).days + 1)
+    return store_incoming(spark, stats_path, incoming, refresh_time)
 
 
 def dedupe_logs(spark: SparkSession, logs: Mapping[str, DataFrame], out_folder: str) -> DataFrame:

@@ -3,9 +3,11 @@
 Spark replaces a partition by deleting its folder and then moving the new one
 into place; a job killed in between leaves neither. Here the new rows are first
 written to a staging copy outside the table, and a marker in the table's folder
-names the copy before anything is deleted. Every later write first completes
-the writes whose marker has no end mark, from their copies. Names that start
-with an underscore are hidden from readers of the table.
+names the copy before anything is deleted. While a marker has no end mark,
+readers take the partitions it covers from the copy, so they find every
+partition whole at any moment, and every later write first completes the
+unfinished ones. Names that start with an underscore are hidden from plain
+readers of the table.
 """
 
 from __future__ import annotations
@@ -70,18 +72,40 @@ def stage(spark: SparkSession, rows: DataFrame, label: str) -> str:
     return path
 
 
+def _unfinished(spark: SparkSession, path: str) -> list[str]:
+    """Markers of the writes to ``path`` that have begun to replace partitions and not ended."""
+    folder, fs = _fs(spark, f"{path.rstrip('/')}/{MARKERS}")
+    if not fs.exists(folder):
+        return []
+    names = [f.getPath().toString() for f in fs.listStatus(folder)]
+    return sorted(n for n in names if n.endswith(".staged") and f"{n}.done" not in names)
+
+
+def _staged_rows(spark: SparkSession, write: dict) -> DataFrame:
+    return spark.read.schema(StructType.fromJson(write["schema"])).parquet(write["folder"])
+
+
 def read_own(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table this library writes; empty when nothing, or no data file yet, has been written."""
+    """A table this library writes; empty when nothing, or no data file yet, has been written.
+
+    Partitions that a stopped write left missing or half written come from
+    that write's staging copy, which holds them whole. Reading changes nothing.
+    """
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path)
+    for write in filter(None, (read_marker(spark, name) for name in _unfinished(spark, path))):
+        staged, column = _staged_rows(spark, write), write["partition"]
+        replaced = staged.select(F.col(column).alias("_replaced")).distinct()
+        kept = table.join(replaced, table[column].eqNullSafe(replaced["_replaced"]), "left_anti")
+        table = kept.unionByName(staged.select(*table.columns))
+    return table
 
 
 def _overwrite(spark: SparkSession, write: dict, path: str) -> None:
-    staged = spark.read.schema(StructType.fromJson(write["schema"])).parquet(write["folder"])
     (
         # One file for a small partition, several tasks for a large one.
-        staged.hint("rebalance", F.col(write["partition"]))
+        _staged_rows(spark, write).hint("rebalance", F.col(write["partition"]))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(write["partition"])
@@ -100,10 +124,6 @@ def replace_partitions(spark: SparkSession, staged: str, schema: StructType, pat
 
 def finish_writes(spark: SparkSession, path: str) -> None:
     """Complete the writes to ``path`` that a killed job left behind; call it before reading what to merge."""
-    folder, fs = _fs(spark, f"{path.rstrip('/')}/{MARKERS}")
-    if not fs.exists(folder):
-        return
-    names = [f.getPath().toString() for f in fs.listStatus(folder)]
-    for name in sorted(n for n in names if n.endswith(".staged") and f"{n}.done" not in names):
+    for name in _unfinished(spark, path):
         _overwrite(spark, read_marker(spark, name), path)
         write_marker(spark, f"{name}.done", {})

@@ -4,8 +4,9 @@ Writes replace whole day partitions (dynamic partition overwrite), so a
 rewrite touches only the days it carries and each day's rows land together.
 The rows to write are first materialized as a staging table in the shared
 checkpoint folder: the target is then overwritten from the staging copy, never
-from a plan that still reads the target, and the next job finishes a killed
-write from that copy (see ``partitioned``).
+from a plan that still reads the target. If a job is killed meanwhile, readers
+take the days it was replacing from that copy, and the next job finishes the
+write (see ``partitioned``).
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def conform(stats: DataFrame) -> DataFrame:
 
 
 def read_stats(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table, or an empty one with its schema when nothing is stored yet."""
+    """The stored table, every day whole even after a killed write, or an empty one when nothing is stored yet."""
     return conform(read_own(spark, path, GAME_STAT_SCHEMA))
 
 

@@ -107,7 +107,7 @@ def stats_stream_refresh(
             others = totals.where(~F.col("created_date").isin([date_lit(d) for d in days])) if days else totals
             parts.append(project_stat_row(others, TOTAL_USERS))
         if parts:
-            store_incoming(spark_b, stats_path, reduce(DataFrame.unionByName, parts), refresh_time, n_days(first, last))
+            store_incoming(spark_b, stats_path, reduce(DataFrame.unionByName, parts), refresh_time)
 
     run(rows, apply, checkpoint_path, output_mode="append")
     return read_stats(spark, stats_path)

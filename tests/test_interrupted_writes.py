@@ -48,12 +48,15 @@ def test_killed_merge_loses_no_stored_row(spark, workdir, killed_after_delete):
         write_table(stored_rows(spark), p)
     incoming = daily_report(spark, logs(spark), NOW)
     with pytest.raises(Killed):
-        store_incoming(spark, path, incoming, RUN1, 1)
-    assert read_stats(spark, path).where(f"created_date = date'{DAY}'").count() == 0
+        store_incoming(spark, path, incoming, RUN1)
+    # The killed write deleted the day, yet readers still find it whole, as often as they look.
     killed_after_delete.undo()
-    again = store_incoming(spark, path, incoming, RUN1, 1)
+    merged = store_incoming(spark, whole, incoming, RUN1)
+    for _ in range(2):
+        assert same(read_stats(spark, path), merged)
+    again = store_incoming(spark, path, incoming, RUN1)
     assert again.count() == 16 + 3
-    assert same(again, store_incoming(spark, whole, incoming, RUN1, 1))
+    assert same(again, merged)
 
 
 def test_killed_stream_merge_is_finished_by_the_next_batch(spark, workdir, killed_after_delete):

@@ -94,7 +94,7 @@ def without_stamp(df):
 
 def test_missing_table_is_created(spark, workdir):
     path = f"{workdir}/new_table"
-    out = store_incoming(spark, path, daily_report(spark, logs(spark), NOW), RUN1, 1)
+    out = store_incoming(spark, path, daily_report(spark, logs(spark), NOW), RUN1)
     assert out.count() == 16
     assert out.where(F.col("refresh_time") == F.lit(RUN1)).count() == 16
 
