@@ -20,7 +20,7 @@ from statforge.operators.daily import LOG_OF_SOURCE, SOURCES_OF, metric
 from statforge.plans import report as report_plans
 from statforge.operators import accounts, activity, anomalies, approx, ccu, cohorts, devices, quality, sessions
 from statforge.operators import monetization as money
-from statforge.operators import churn, growth, propensity, segments
+from statforge.operators import baskets, churn, growth, level_shifts, lifetimes, pricing, propensity, segments, shared_play
 from statforge.operators import stat_views as views
 from statforge.operators import upsert as up
 from statforge.plans import jobs
@@ -244,6 +244,9 @@ _EVENT_COLUMNS = {
     "daily_unique_login": ["login_date", "account_idx"],
     "ccu_log": ["ccu_time", "world_id", "ccu_count"],
     "effective_signup_log": ["account_idx", "create_time"],
+    "session_log": None,
+    "store_payout_log": None,
+    "offer_log": None,
 }
 
 
@@ -584,3 +587,69 @@ def erase_closed_accounts_job(spark: SparkSession, folder: str, out_folder: str
     logs = {n: spark.read.parquet(log_path(folder, n)) for n in LOG_NAMES if n != "ccu_log"}
     as_of = dt.datetime.combine(latest_date(logs["daily_unique_login"], "login_date"), dt.time()) + RUN_TIME
     return jobs.erase_closed_accounts_job(spark, logs, out_folder or _new_table(spark, "erased-logs"), as_of)
+
+
+def account_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new accounts still active after every number of days."""
+    logs = _full(spark, folder, "signup_log", "daily_unique_login")
+    return lifetimes.account_lifetimes(logs["signup_log"], logs["daily_unique_login"])
+
+
+def ccu_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a world's usual number of players moved to a lasting new level."""
+    return level_shifts.ccu_level_shifts(_full(spark, folder, "ccu_log")["ccu_log"])
+
+
+def shared_account_play(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts played on two devices at the same time."""
+    logs = _full(spark, folder, "session_log", "login_log", "logout_log")
+    return shared_play.shared_account_play(shared_play.played_sessions(*logs.values()))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that at least one percent of all daily baskets hold together."""
+    return baskets.products_bought_together(_full(spark, folder, "purchase_cash_log")["purchase_cash_log"])
+
+
+def first_purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of first purchases that at least one percent of all buyers follow."""
+    return baskets.first_purchase_paths(_full(spark, folder, "purchase_cash_log")["purchase_cash_log"])
+
+
+def price_test_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each price of the starter offer brought per account."""
+    logs = _full(spark, folder, "offer_log", "purchase_cash_log")
+    return pricing.price_test_report(logs["offer_log"], logs["purchase_cash_log"])
+
+
+def choose_offer_price_job(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2026, 3, 1), out_path: str | None = None
+) -> DataFrame:
+    """Write the price at which to show each offer from ``cutoff`` on, learned from the offers before."""
+    logs = _full(spark, folder, "signup_log", "login_log", "logout_log", "effective_signup_log", "purchase_cash_log")
+    offers = read_log(spark, folder, "offer_log")
+    return jobs.choose_offer_price_job(spark, offers, logs, cutoff, out_path or _new_table(spark, "offer-prices"))
+
+
+def reconcile_payouts_job(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write every order with its logged and paid amount, and apart what has no order reference."""
+    purchases = read_log(spark, folder, "purchase_cash_log", ["log_idx", "store_order_id", "real_price"])
+    payouts = read_log(spark, folder, "store_payout_log", ["line_idx", "store_order_id", "amount"])
+    return jobs.reconcile_payouts_job(spark, purchases, payouts, out_folder or _new_table(spark, "payouts"))
+
+
+def period_summaries_job(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write a summary of each day and answer for every week that the presence table and the logout log touch."""
+    logs, first, last = _spanned(spark, folder, "daily_unique_login", "logout_log")
+    monday = lambda day: day - dt.timedelta(days=day.weekday())
+    out = out_path or _new_table(spark, "day-summaries")
+    return jobs.period_summaries_job(spark, *logs.values(), out, monday(first), monday(last))
+
+
+def account_export_job(
+    spark: SparkSession, folder: str, accounts: Collection[int] | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Write all that the logs keep of ``accounts`` (default: of every account), each account apart."""
+    names = [n for n in LOG_NAMES if n != "ccu_log"] + ["offer_log"]
+    tables = {n: spark.read.parquet(log_path(folder, n)) for n in names}
+    return jobs.account_export_job(spark, tables, out_path or _new_table(spark, "account-export"), accounts)

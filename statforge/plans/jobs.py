@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,11 @@ from statforge.functions.days import DAY, as_date, date_lit, small_side
 from statforge.operators import erasure, quality
 from statforge.operators.accounts import account_profiles
 from statforge.operators.activity import filled_presence
+from statforge.operators.export import account_records
 from statforge.operators.monetization import segment_daily_report, segment_stat_rows
+from statforge.operators.payouts import order_lines, reconcile_payouts
+from statforge.operators.pricing import choose_offer_price
+from statforge.operators.summaries import day_summaries, weekly_summary
 from statforge.operators.upsert import dedupe_stats, upsert_stats
 from statforge.plans.report import backfill_report, daily_report
 from statforge.sources import stats_store as store
@@ -263,6 +267,61 @@ def erase_closed_accounts_job(
     return erasure.erasure_summary(written, below)
 
 
+def reconcile_payouts_job(
+    spark: SparkSession, purchase_cash_log: DataFrame, store_payout_log: DataFrame, out_folder: str
+) -> DataFrame:
+    """Write one row per order to ``out_folder/orders`` and return it as stored.
+
+    Purchases and statement lines without an order reference cannot be
+    matched; they go to ``out_folder/without_order``, so the amounts of both
+    tables together add up to all that was logged and paid.
+    """
+    lines = order_lines(purchase_cash_log, store_payout_log).persist()
+    try:
+        _written(lines.where("order_id is null").drop("order_id"), f"{out_folder.rstrip('/')}/without_order")
+        return _written(reconcile_payouts(lines), f"{out_folder.rstrip('/')}/orders")
+    finally:
+        lines.unpersist()
+
+
+def period_summaries_job(
+    spark: SparkSession,
+    daily_unique_login: DataFrame,
+    logout_log: DataFrame,
+    out_path: str,
+    first_week: dt.date,
+    last_week: dt.date,
+) -> DataFrame:
+    """Write a summary of each day to the new table ``out_path``, and answer for every week from that table alone.
+
+    The weeks begin on Mondays. The week before the first is summarised as
+    well, as accounts retained from it are counted.
+    """
+    first, last = as_date(first_week), as_date(last_week)
+    days = day_summaries(spark, daily_unique_login, logout_log, first - 7 * DAY, last + 6 * DAY)
+    return weekly_summary(spark, _written(days, out_path), first, last)
+
+
+def choose_offer_price_job(
+    spark: SparkSession, offer_log: DataFrame, logs: Mapping[str, DataFrame], cutoff: dt.datetime, out_path: str
+) -> DataFrame:
+    """Write the chance of a purchase and the best price for every offer from ``cutoff`` on to the new table ``out_path``."""
+    return _written(choose_offer_price(offer_log, logs, cutoff), out_path)
+
+
+def account_export_job(
+    spark: SparkSession, tables: Mapping[str, DataFrame], out_path: str, accounts: Collection[int] | None = None
+) -> DataFrame:
+    """Write every row that ``tables`` keep of each account to a folder of its own, ``out_path/account_idx=<number>``.
+
+    ``accounts`` are those who asked; by default every account is exported. A
+    very active account is written by several tasks.
+    """
+    records = account_records(tables, accounts)
+    records.hint("rebalance", F.col("account_idx")).write.partitionBy("account_idx").parquet(out_path)
+    return spark.read.schema(records.schema).parquet(out_path).select(*records.columns)
+
+
 def _written(table: DataFrame, out_path: str) -> DataFrame:
     """A new table: the write fails if ``out_path`` exists, so no earlier table is ever replaced."""
     table.write.parquet(out_path)

@@ -75,6 +75,30 @@ LOG_SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Tables beside the logs that some analytics read; the daily statistics need none of them.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "session_log": T.StructType([
+        T.StructField("session_id", T.LongType()),
+        T.StructField("login_log_idx", T.LongType()),
+        T.StructField("logout_log_idx", T.LongType()),
+    ]),
+    "store_payout_log": T.StructType([
+        T.StructField("line_idx", T.LongType()),
+        T.StructField("payout_date", T.DateType()),
+        T.StructField("store_order_id", T.StringType()),
+        T.StructField("app_store", T.IntegerType()),
+        T.StructField("amount", T.LongType()),
+    ]),
+    "offer_log": T.StructType([
+        T.StructField("offer_idx", T.LongType()),
+        T.StructField("account_idx", T.LongType()),
+        T.StructField("offer_time", T.TimestampNTZType()),
+        T.StructField("price_group", T.StringType()),
+        T.StructField("price", T.LongType()),
+        T.StructField("bought_time", T.TimestampNTZType()),
+    ]),
+}
+
 # Columns the daily statistics job reads from each log; a file without one of
 # them cannot feed the job and is rejected when read.
 REQUIRED: dict[str, tuple[str, ...]] = {

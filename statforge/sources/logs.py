@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statforge.schemas import LOG_NAMES, LOG_SCHEMAS, REQUIRED, TIME_COLUMN
+from statforge.schemas import LOG_NAMES, LOG_SCHEMAS, REQUIRED, SIDE_SCHEMAS, TIME_COLUMN
 
 
 class MissingColumnError(ValueError):
@@ -30,15 +30,17 @@ def read_log(
     name: str,
     columns: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Read one log with the declared types of ``columns``.
+    """Read one log or side table with the declared types of ``columns``.
 
     ``columns`` defaults to the columns the statistics job needs from that
-    log. Each requested column is cast to its declared type.
+    log, and to all declared ones of a side table. Each requested column is
+    cast to its declared type.
     """
-    if name not in LOG_SCHEMAS:
+    schema = LOG_SCHEMAS.get(name) or SIDE_SCHEMAS.get(name)
+    if schema is None:
         raise KeyError(f"unknown log {name!r}")
-    wanted = list(REQUIRED[name] if columns is None else columns)
-    declared = {f.name: f.dataType for f in LOG_SCHEMAS[name].fields}
+    wanted = list(REQUIRED.get(name, schema.fieldNames()) if columns is None else columns)
+    declared = {f.name: f.dataType for f in schema.fields}
     unknown = [c for c in wanted if c not in declared]
     if unknown:
         raise KeyError(f"{name} has no declared column {unknown}")

@@ -72,12 +72,15 @@ def stage(spark: SparkSession, rows: DataFrame, label: str) -> str:
     return path
 
 
+def listed(spark: SparkSession, path: str) -> list[str]:
+    """Full names of what the folder ``path`` holds; none if it does not exist."""
+    folder, fs = _fs(spark, path)
+    return [f.getPath().toString() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def _unfinished(spark: SparkSession, path: str) -> list[str]:
     """Markers of the writes to ``path`` that have begun to replace partitions and not ended."""
-    folder, fs = _fs(spark, f"{path.rstrip('/')}/{MARKERS}")
-    if not fs.exists(folder):
-        return []
-    names = [f.getPath().toString() for f in fs.listStatus(folder)]
+    names = listed(spark, f"{path.rstrip('/')}/{MARKERS}")
     return sorted(n for n in names if n.endswith(".staged") and f"{n}.done" not in names)
 
 
