@@ -15,7 +15,8 @@ from statforge.llm.quality import keep_good
 from statforge.llm.queries import PACKED_END_ID, word_tokenizer
 from statforge.llm.secrets import redact_secrets
 from statforge.llm.simhash import near_duplicates
-from statforge.llm.storage import keep_listed, settled
+from statforge.llm.storage import keep_listed, new_folder
+from statforge.sources.partitioned import remove_own
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +54,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir`` and return the packed pieces."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents of ``sf_dir`` and return the packed pieces.
+
+    What a stage kept is deleted once the next has been written. A table
+    without documents gives no pieces.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        folder, found = new_folder(spark, name.replace(" ", "-")), stage(spark, docs, sf_dir)
+        found.write.parquet(folder)
+        docs = spark.read.schema(found.schema).parquet(folder)
+        if before:
+            remove_own(spark, before)
+        before = folder
     return docs

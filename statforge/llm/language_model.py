@@ -35,6 +35,8 @@ END = b""
 #: Words in a part of the vocabulary, running words in a part of the bigrams; a part fills under 100 MB in its task.
 PART_WORDS = 1 << 21
 PART_TOKENS = 1 << 22
+#: Parts of the bigrams at most. Their index is sent to every task, so in a very large corpus the parts grow instead.
+MAX_PARTS = 1 << 15
 #: Characters handled at once, which bounds a worker's memory.
 _SLICE_CHARS = 6 << 20
 #: Per word number: distinct words that follow it once, twice and more often, and distinct words before it.
@@ -157,7 +159,7 @@ def count_words(docs: DataFrame, folder: str, part_words: int = PART_WORDS, shar
     sizes = [r["size"] for r in rows]
     arrays = [Parts(folder, [r["names"][i] for r in rows], sizes, t) for i, t in enumerate(("<u8", "<i8", "<i8"))]
     part_tokens = np.concatenate(([0], np.cumsum([r["tokens"] for r in rows]))).astype(np.int64)
-    return Vocabulary(*arrays, bits, part_tokens, share)
+    return Vocabulary(*arrays, bits, part_tokens, max(share, int(part_tokens[-1]) // MAX_PARTS + 1))
 
 
 @dataclass
@@ -279,7 +281,7 @@ def train(docs: DataFrame, part_words: int = PART_WORDS, part_tokens: int = PART
     parts = {r["part"]: r for r in bigrams.where("part is not null").select("part", "size", "names", "tally").collect()}
     # A part may lack bigrams: a frequent pair can fill its whole share of the text.
     empty = {"size": 0, "names": [write_array(folder, "none", [])] * 2, "tally": [0] * 4}
-    rows = [parts.get(i, empty) for i in range(words.tokens // part_tokens + 1)]
+    rows = [parts.get(i, empty) for i in range(words.tokens // words.share + 1)]
     sizes, spread = [r["size"] for r in rows], np.sum([[0] * 5, *[r["tally"] for r in around]], axis=0)
     return Model(
         words,

@@ -50,6 +50,17 @@ SENTENCES = {
         "granted, provided that the above copyright notice and this permission notice appear in all copies"
     ),
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license, v. 2.0",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain",
+    "zlib-grant": (
+        "permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions"
+    ),
+    "boost-grant": (
+        "permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the software) to use, reproduce, display, distribute, "
+        "execute, and transmit the software, and to prepare derivative works of the software, and to permit third-parties "
+        "to whom the software is furnished to do so, all subject to the following"
+    ),
     "cc-by-nc-notice": "licensed under cc by-nc 4.0",
     "cc-by-notice": "licensed under cc by 4.0",
     "cc-by-sa-notice": "licensed under cc by-sa 4.0",
@@ -88,6 +99,9 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-grant",)),
     ("MPL-2.0", ("mpl-notice",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
@@ -125,6 +139,8 @@ NAMES = {
 }
 #: What turns a licence's name as written into its plain form, in this order.
 PLAIN_NAME = (
+    (r"^\((.*)\)$", "$1"),
+    (r"^(?:either(?: of)?|any of|both) ", ""),
     (r"\s*(?:[-–—,(\[]\s*)*\b(?:see|as found|found in|which|that can|as published by|as described|included in)\b[^;]*$", ""),
     (r"\(at your option\)", ""),
     (r"\([^)]*\)", " "),
@@ -162,18 +178,20 @@ NOTICE = rf"^{_GIVEN} (?:(?:the )?(?:terms|conditions)(?: and conditions)? of )?
 TITLE = r"licen[sc]e|^creative commons|^cc[ -]by|^cc0|^gnu "
 #: Comment marks at the start or end of a line.
 COMMENT = r"(?m)^[ \t]*(?:<!--|[#*/;%!|>]+|--+|(?:rem|dnl)\b)[ \t]*|[ \t]*(?:\*+/?|-->|#+)[ \t]*$"
-#: A text with none of these words holds no known sentence.
-CUE = (
-    r"(?i)licen[sc]e|permission|redistribut|copyright|warranty|creative commons|\bcc[ -]by|\bcc0|\bgnu\b|"
-    r"\bunder\b.{0,40}\b(?:mit|gpl|bsd)"
-)
+#: What may stand between two words in a wrapped comment.
+_BETWEEN = r"(?:\W|\brem\b|\bdnl\b)+"
+#: A text with none of these holds no known sentence, title or notice: it is passed over unread.
+CUE = "(?i)" + "|".join((
+    rf"licen[sc]e|creative{_BETWEEN}commons|\bcc{_BETWEEN}by|\bcc0|\bgnu\b", "permission|redistribut|warranty|unencumbered",
+    _GIVEN.replace(" ", _BETWEEN),
+))
 #: Where a sentence ends: not after the "v." of a version, but before the version in a GNU notice, whatever its sign.
 #: A label such as "License:" stays with what it names.
 STOP = r"(?<=[.;:])(?<!\bv\.)(?<!\blicen[sc]e:)(?<!\blicen[sc]e-identifier:)\s+|,\s+(?=either\s+version\s)"
 
 
 def _known(pieces: Column) -> Column:
-    """Identifiers of the known sentences among ``pieces``, in order."""
+    """Identifiers of the known sentences among ``pieces``, in order; a choice of licences gives each of them."""
     table = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
     even = lambda s: F.regexp_replace(s, r"\s+", " ")
     # List numbers and comment signs may stand before a sentence, its stop or a colon after it.
@@ -187,11 +205,15 @@ def _known(pieces: Column) -> Column:
     def named(s: Column) -> Column:
         name = reduce(lambda c, form: F.regexp_replace(c, *form), PLAIN_NAME, F.regexp_replace(led(s), NOTICE, ""))
         states = led(s).rlike(NOTICE) | s.rlike(r"^(?:spdx-)?licen[sc]e(?:-identifier)?: ") | led(s).rlike(TITLE)
+        choices = F.transform(F.split(name, " (?:or|and) (?!later)"), lambda choice: F.try_element_at(names, choice))
         # No notice is longer than this.
-        return F.when((F.length(s) < 400) & states, F.try_element_at(names, name))
+        return F.when((F.length(s) < 400) & states & ~F.exists(choices, lambda c: c.isNull()), choices)
+
+    def known(s: Column) -> Column:
+        sentence = F.coalesce(F.try_element_at(table, s), F.try_element_at(table, led(s)))
+        return F.when(sentence.isNotNull(), F.array(sentence)).otherwise(named(s))
 
-    known = lambda s: F.coalesce(F.try_element_at(table, s), F.try_element_at(table, led(s)), named(s))
-    return F.filter(F.transform(F.transform(pieces, plain), known), lambda s: s.isNotNull())
+    return F.flatten(F.filter(F.transform(F.transform(pieces, plain), known), lambda found: found.isNotNull()))
 
 
 def license_report(docs: DataFrame) -> DataFrame:
@@ -206,8 +228,8 @@ def license_report(docs: DataFrame) -> DataFrame:
     there are several.
     Comment marks around lines and what leads up to a notice ("this project
     is") are passed over, and a notice or title may name any licence of
-    :data:`NAMES` in its usual forms. A family's name without a version, such
-    as "the GPL", states no licence.
+    :data:`NAMES` in its usual forms, or several of them to choose from. A
+    family's name without a version, such as "the GPL", states no licence.
 
     A three-clause text also fits the two-clause rule; only the longer is
     reported. Documents that state no licence, null texts included, get two

@@ -24,7 +24,8 @@ SEQUENCE_TOKENS = 2048
 #: Sequences in a mixture window; each window holds the sources in their target proportions.
 WINDOW_SEQUENCES = 64
 #: Queues at most for sources without a target. If there are more of them, each queue serves those that hash to it.
-MAX_QUEUES = 512
+#: Every task works out the state of all queues for each window it meets, so they have to be bounded.
+MAX_QUEUES = 2048
 PIECE = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -85,13 +85,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document also stands elsewhere in the corpus, and a digest of what is left of it."""
+    """How much of every document also stands elsewhere in the corpus, what is left of it, and a digest of that.
+
+    A span may begin or end within a character; what is left of it shows as U+FFFD in ``text``.
+    """
     return remove_repeats(_documents(spark, folder)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -25,8 +25,8 @@ from statforge.llm.storage import HashSet, new_folder, stored_hashes
 from statforge.llm.suffixes import covered
 
 LENGTH = 400
-#: Different surroundings of one anchor that are sorted together; more are compared window by window.
-MAX_GROUP = 200
+#: Different surroundings of one anchor that are sorted together, about 20 MB; more are compared window by window.
+MAX_GROUP = 20_000
 #: Bytes searched at once; a longer document is still searched whole.
 _SLICE = 2 << 20
 #: Window hashes that a task holds before it hands on their counts; about 30 MB while they are combined.

@@ -56,8 +56,10 @@ def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     (an index into :data:`KINDS`). Assignments, access identifiers and hex
     strings always count. A string that merely has the shape of a secret key
     counts if an access identifier or an endpoint lies within ``scope`` code
-    points before or after it, which an ordered pass over the document's
-    matches finds without pairing them.
+    points before or after it, or overlaps it, as a key within a URL does. An
+    ordered pass over the document's matches finds that without pairing them:
+    of the partners that begin before a key, the one that reaches furthest is
+    the nearest.
 
     ``text_key`` is the hash of the text; rows that repeat both ``doc_id`` and
     text give one row. A null text is empty and has no spans.
@@ -78,9 +80,10 @@ def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     # Matches that are too short still take up their text; they count for nothing else.
     partner = F.col("valid") & F.col("kind").isin(names.index("access"), names.index("endpoint"))
     in_order = document.orderBy("start", "kind")
-    before = F.last(F.when(partner, F.col("end")), True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.max(F.when(partner, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after = F.first(F.when(partner, F.col("start")), True).over(in_order.rowsBetween(1, Window.unboundedFollowing))
-    linked = (F.col("start") - F.col("before")).between(0, scope) | (F.col("after") - F.col("end")).between(0, scope)
+    # A negative distance is an overlap.
+    linked = (F.col("start") - F.col("before") <= scope) | (F.col("after") - F.col("end") <= scope)
     sure = F.col("kind").isin([names.index(k) for k in BASE])
     counts = F.col("valid") & (sure | ((F.col("kind") == names.index("key")) & linked))
     return (

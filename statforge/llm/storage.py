@@ -77,8 +77,16 @@ def map_array(folder: str, name: str, dtype: str) -> np.ndarray:
         return np.frombuffer(source.read(), dtype)
 
 
+#: Parts of one array that a worker keeps open, and bytes of those that it had to read into memory.
+OPEN_PARTS = 64
+HELD_BYTES = 128 << 20
+
+
 class Parts:
-    """An array kept in parts, each a file; ``starts`` gives the first place of each part and the end of the last."""
+    """An array kept in parts, each a file; ``starts`` gives the first place of each part and the end of the last.
+
+    Only the parts used last stay open, so neither open files nor memory grow with the array.
+    """
 
     def __init__(self, folder: str, names: list[str], sizes: list[int], dtype: str) -> None:
         self.folder, self.names, self.dtype = folder, names, dtype
@@ -89,9 +97,13 @@ class Parts:
         return self.__dict__ | {"open": {}}
 
     def part(self, i: int) -> np.ndarray:
-        if i not in self.open:
-            self.open[i] = map_array(self.folder, self.names[i], self.dtype)
-        return self.open[i]
+        found = self.open.pop(i) if i in self.open else map_array(self.folder, self.names[i], self.dtype)
+        self.open[i] = found
+        held = sum(a.nbytes for a in self.open.values() if not isinstance(a, np.memmap))
+        while len(self.open) > 1 and (len(self.open) > OPEN_PARTS or held > HELD_BYTES):
+            oldest = self.open.pop(next(iter(self.open)))
+            held -= 0 if isinstance(oldest, np.memmap) else oldest.nbytes
+        return found
 
     def take(self, places: np.ndarray) -> np.ndarray:
         """The values at ``places``, 0 where a place is negative."""
