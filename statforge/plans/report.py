@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statforge.catalog import ALL, BY_CODE, INT32_MAX, METRICS
-from statforge.functions.days import DAY, as_date, day_bounds
+from statforge.functions.days import DAY, as_date, before_cutoff, day_bounds, range_filter
 from statforge.functions.expressions import ratio_overflows
 from statforge.operators.daily import daily_statistics
 from statforge.schemas import REPORT_COLUMNS, REPORT_SCHEMA
@@ -189,10 +189,14 @@ def report_distortion(
         ])
         return wide.select("created_date", F.inline(rows))
 
-    def cleaned(log: DataFrame) -> DataFrame:
+    def cleaned(name: str, log: DataFrame) -> DataFrame:
         if internal_accounts and "account_idx" in log.columns:
             log = log.where(F.col("account_idx").isNull() | ~F.col("account_idx").isin(*internal_accounts))
-        return log.dropDuplicates(["log_idx"]) if "log_idx" in log.columns else log
+        if "log_idx" not in log.columns:
+            return log
+        # Copies share their time, so other days need not be compared. Only signups count from the beginning.
+        days = before_cutoff("log_time", day_after(last_day)) if name == "signup_log" else range_filter("log_time", first_day, last_day)
+        return log.where(days).dropDuplicates(["log_idx"])
 
-    corrected = values({n: cleaned(log) for n, log in logs.items()}, "corrected")
+    corrected = values({name: cleaned(name, log) for name, log in logs.items()}, "corrected")
     return values(logs, "reported").join(corrected, ["created_date", "type"])

@@ -6,8 +6,11 @@ import datetime as dt
 import os
 import re
 
-from statforge.plans.report import backfill_report
-from statforge.sources.logs import read_logs
+from statforge.operators.accounts import account_profiles
+from statforge.plans import folder_queries
+from statforge.plans.report import backfill_report, report_distortion
+from statforge.schemas import LOG_NAMES, REQUIRED
+from statforge.sources.logs import read_log, read_logs
 
 
 def plan_text(df) -> str:
@@ -45,3 +48,23 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     scans = re.findall(r"FileScan parquet [^\n]*", plan_text(df))
     assert len(scans) == 1
     assert "ReadSchema: struct<log_time:timestamp_ntz>" in scans[0]
+
+
+def test_distortion_filters_each_log_before_copies_are_removed(spark, data_dir):
+    folder, named = os.path.join(data_dir, "sf0.001"), ("daily_unique_login", "effective_signup_log")
+    logs = {
+        n: read_log(spark, folder, n, [*REQUIRED[n], *([] if n in named else ["log_idx"])]) for n in LOG_NAMES if n != "ccu_log"
+    }
+    df = report_distortion(spark, logs, dt.date(2026, 1, 5), dt.date(2026, 1, 5))
+    scans = re.findall(r"FileScan parquet [^\n]*", plan_text(df))
+    assert len(scans) == 14
+    for s in scans:
+        pushed = re.search(r"PushedFilters: \[([^\]]*)\]", s).group(1)
+        assert "LessThan" in pushed and ("/signup_log.parquet" in s or "GreaterThanOrEqual" in pushed), s
+
+
+def test_profiles_sort_only_signups(spark, data_dir):
+    names = [n for n in LOG_NAMES if n != "ccu_log"]
+    df = account_profiles(folder_queries._full(spark, os.path.join(data_dir, "sf0.001"), *names))
+    assert all("signup" in line for line in re.findall(r"SortAggregate[^\n]*", plan_text(df)))
+    assert "HashAggregate" in plan_text(df)
