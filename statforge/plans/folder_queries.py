@@ -1,8 +1,8 @@
 """Ready-to-run queries over a folder holding the logs as ``<name>.parquet``.
 
 Each function takes ``(spark, folder)``, reads only the logs and columns it
-needs with their declared types, and runs its operator over every day those
-logs cover (see :mod:`statforge.plans.spans`). Run times are derived from the
+needs with their declared types, and runs its operator over ``days``, by
+default every day those logs cover (see :mod:`statforge.plans.spans`). Run times are derived from the
 data as well: the daily report is the run at 06:00 on the latest logged day,
 which measures the day before and counts withdrawals up to 06:00.
 """
@@ -31,6 +31,9 @@ from statforge.sources import stats_store as store
 from statforge.sources.logs import log_path, read_log, read_logs
 from statforge.sources.logs import scan_logs as scan_logs_op
 
+#: First and last day to report; without them a query covers all days of its logs, which it reads once more to find.
+Days = tuple[dt.date, dt.date] | None
+
 # Time of day at which the scheduled daily run is taken to start.
 RUN_TIME = dt.timedelta(hours=6)
 
@@ -39,91 +42,91 @@ def _logs_of(names):
     return sorted({LOG_OF_SOURCE[s] for n in names for s in SOURCES_OF[n]})
 
 
-def _metric_query(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _metric_query(spark: SparkSession, folder: str, name: str, days: Days) -> DataFrame:
     names = _logs_of([name])
     logs = read_logs(spark, folder, names)
-    first, last = data_span(logs)
+    first, last = days or data_span(logs)
     return metric(spark, logs, name, first, last)
 
 
-def total_users(spark: SparkSession, folder: str) -> DataFrame:
+def total_users(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Cumulative signup rows at the end of each day."""
-    return _metric_query(spark, folder, "total_users")
+    return _metric_query(spark, folder, "total_users", days)
 
 
-def daily_signups(spark: SparkSession, folder: str) -> DataFrame:
+def daily_signups(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Signup rows per day."""
-    return _metric_query(spark, folder, "daily_signups")
+    return _metric_query(spark, folder, "daily_signups", days)
 
 
-def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Distinct accounts per day from the daily presence table."""
-    return _metric_query(spark, folder, "daily_active_users")
+    return _metric_query(spark, folder, "daily_active_users", days)
 
 
-def daily_paying_users(spark: SparkSession, folder: str) -> DataFrame:
+def daily_paying_users(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Distinct accounts with a purchase row per day."""
-    return _metric_query(spark, folder, "daily_paying_users")
+    return _metric_query(spark, folder, "daily_paying_users", days)
 
 
-def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Sum of purchase prices per day, refunds included."""
-    return _metric_query(spark, folder, "daily_revenue")
+    return _metric_query(spark, folder, "daily_revenue", days)
 
 
-def avg_ccu(spark: SparkSession, folder: str) -> DataFrame:
+def avg_ccu(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Truncated mean of the concurrency samples per day."""
-    return _metric_query(spark, folder, "avg_ccu")
+    return _metric_query(spark, folder, "avg_ccu", days)
 
 
-def peak_ccu(spark: SparkSession, folder: str) -> DataFrame:
+def peak_ccu(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Largest concurrency sample per day."""
-    return _metric_query(spark, folder, "peak_ccu")
+    return _metric_query(spark, folder, "peak_ccu", days)
 
 
-def peak_ccu_time(spark: SparkSession, folder: str) -> DataFrame:
+def peak_ccu_time(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Latest time of each day's largest concurrency sample."""
-    return _metric_query(spark, folder, "peak_ccu_time")
+    return _metric_query(spark, folder, "peak_ccu_time", days)
 
 
-def daily_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+def daily_withdrawals(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Account-closure rows per day."""
-    return _metric_query(spark, folder, "daily_withdrawals")
+    return _metric_query(spark, folder, "daily_withdrawals", days)
 
 
-def daily_withdrawal_cancels(spark: SparkSession, folder: str) -> DataFrame:
+def daily_withdrawal_cancels(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Closure-cancellation rows per day."""
-    return _metric_query(spark, folder, "daily_withdrawal_cancels")
+    return _metric_query(spark, folder, "daily_withdrawal_cancels", days)
 
 
-def daily_signup_devices(spark: SparkSession, folder: str) -> DataFrame:
+def daily_signup_devices(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Distinct device keys among each day's signups."""
-    return _metric_query(spark, folder, "daily_signup_devices")
+    return _metric_query(spark, folder, "daily_signup_devices", days)
 
 
-def daily_play_time(spark: SparkSession, folder: str) -> DataFrame:
+def daily_play_time(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Seconds played per day of logout."""
-    return _metric_query(spark, folder, "daily_play_time")
+    return _metric_query(spark, folder, "daily_play_time", days)
 
 
-def sessions_per_user(spark: SparkSession, folder: str) -> DataFrame:
+def sessions_per_user(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Login rows per active account per day, as two-decimal text."""
-    return _metric_query(spark, folder, "sessions_per_user")
+    return _metric_query(spark, folder, "sessions_per_user", days)
 
 
-def avg_session_minutes(spark: SparkSession, folder: str) -> DataFrame:
+def avg_session_minutes(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Play minutes per login row per day, as two-decimal text."""
-    return _metric_query(spark, folder, "avg_session_minutes")
+    return _metric_query(spark, folder, "avg_session_minutes", days)
 
 
-def daily_effective_signups(spark: SparkSession, folder: str) -> DataFrame:
+def daily_effective_signups(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Characters created per day."""
-    return _metric_query(spark, folder, "daily_effective_signups")
+    return _metric_query(spark, folder, "daily_effective_signups", days)
 
 
-def daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sessions(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Login rows per day."""
-    return _metric_query(spark, folder, "daily_sessions")
+    return _metric_query(spark, folder, "daily_sessions", days)
 
 
 def report_run_time(last_day: dt.date) -> dt.datetime:
@@ -140,17 +143,17 @@ def daily_report(spark: SparkSession, folder: str, now: dt.datetime | None = Non
     return report_plans.daily_report(spark, logs, now)
 
 
-def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_report(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """The sixteen statistics for every logged day, as 06:00 runs would give them."""
     logs = read_logs(spark, folder)
-    first, last = data_span(logs)
+    first, last = days or data_span(logs)
     return report_plans.backfill_report(spark, logs, first, last, RUN_TIME)
 
 
-def report_checks(spark: SparkSession, folder: str) -> DataFrame:
+def report_checks(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Values of the logged days that the 32-bit, abort-on-error layout could not store."""
     logs = read_logs(spark, folder)
-    first, last = data_span(logs)
+    first, last = days or data_span(logs)
     return report_plans.report_checks(spark, logs, first, last, RUN_TIME)
 
 
@@ -254,21 +257,20 @@ def _full(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]
     return {n: read_log(spark, folder, n, _EVENT_COLUMNS[n]) for n in names}
 
 
-def _spanned(spark: SparkSession, folder: str, *names: str):
+def _spanned(spark: SparkSession, folder: str, *names: str, days: Days = None):
     logs = _full(spark, folder, *names)
-    first, last = data_span(logs)
-    return logs, first, last
+    return logs, *(days or data_span(logs))
 
 
-def device_signup_counts(spark: SparkSession, folder: str) -> DataFrame:
+def device_signup_counts(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Signup rows per device key and day."""
-    logs, first, last = _spanned(spark, folder, "signup_log")
+    logs, first, last = _spanned(spark, folder, "signup_log", days=days)
     return devices.device_signup_counts(logs["signup_log"], first, last)
 
 
-def segment_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+def segment_daily_report(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Daily signups, payers, revenue, play time and logins by location and store."""
-    logs, first, last = _spanned(spark, folder, "signup_log", "purchase_cash_log", "logout_log", "login_log")
+    logs, first, last = _spanned(spark, folder, "signup_log", "purchase_cash_log", "logout_log", "login_log", days=days)
     return money.segment_daily_report(spark, logs, first, last)
 
 
@@ -277,39 +279,39 @@ def breakdown_report_checks(spark: SparkSession, folder: str) -> DataFrame:
     return report_plans.segment_checks(segment_daily_report(spark, folder))
 
 
-def dau_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def dau_by_segment(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Distinct accounts logging in per day by location and store."""
-    logs, first, last = _spanned(spark, folder, "login_log")
+    logs, first, last = _spanned(spark, folder, "login_log", days=days)
     return money.dau_by_segment(logs["login_log"], first, last)
 
 
-def monetization_daily(spark: SparkSession, folder: str) -> DataFrame:
+def monetization_daily(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Revenue per active and per paying account, and the paying share, per day."""
-    logs, first, last = _spanned(spark, folder, "purchase_cash_log", "daily_unique_login")
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log", "daily_unique_login", days=days)
     return money.monetization_daily(spark, logs, first, last)
 
 
-def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Daily, weekly and monthly active accounts and stickiness per day."""
-    logs, first, last = _spanned(spark, folder, "daily_unique_login")
+    logs, first, last = _spanned(spark, folder, "daily_unique_login", days=days)
     return activity.rolling_active_users(spark, logs["daily_unique_login"], first, last)
 
 
-def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_activity(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Logins, accounts and revenue for every hour of each day."""
-    logs, first, last = _spanned(spark, folder, "login_log", "purchase_cash_log")
+    logs, first, last = _spanned(spark, folder, "login_log", "purchase_cash_log", days=days)
     return activity.hourly_activity(spark, logs["login_log"], logs["purchase_cash_log"], first, last)
 
 
-def ccu_by_world_daily(spark: SparkSession, folder: str) -> DataFrame:
+def ccu_by_world_daily(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Mean, peak and peak time of concurrency per world and day."""
-    logs, first, last = _spanned(spark, folder, "ccu_log")
+    logs, first, last = _spanned(spark, folder, "ccu_log", days=days)
     return ccu.ccu_by_world_daily(logs["ccu_log"], first, last)
 
 
-def ccu_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+def ccu_hourly_profile(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Concurrency by hour of day over all logged days."""
-    logs, first, last = _spanned(spark, folder, "ccu_log")
+    logs, first, last = _spanned(spark, folder, "ccu_log", days=days)
     return ccu.ccu_hourly_profile(logs["ccu_log"], first, last)
 
 
@@ -319,9 +321,9 @@ def ccu_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return ccu.ccu_forecast(ccu_log, latest_date(ccu_log, "ccu_time"))
 
 
-def peak_ccu_samples(spark: SparkSession, folder: str) -> DataFrame:
+def peak_ccu_samples(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """All samples reaching their day's peak."""
-    logs, first, last = _spanned(spark, folder, "ccu_log")
+    logs, first, last = _spanned(spark, folder, "ccu_log", days=days)
     return ccu.peak_ccu_samples(logs["ccu_log"], first, last)
 
 
@@ -330,40 +332,40 @@ def ccu_sample_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ccu.ccu_sample_gaps(_full(spark, folder, "ccu_log")["ccu_log"])
 
 
-def refund_summary(spark: SparkSession, folder: str) -> DataFrame:
+def refund_summary(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Refunds, free rows and price-less rows per day."""
-    logs, first, last = _spanned(spark, folder, "purchase_cash_log")
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log", days=days)
     return money.refund_summary(spark, logs["purchase_cash_log"], first, last)
 
 
-def product_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+def product_mix_daily(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Purchases, revenue and buyers per product and day."""
-    logs, first, last = _spanned(spark, folder, "purchase_cash_log")
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log", days=days)
     return money.product_mix_daily(logs["purchase_cash_log"], first, last)
 
 
-def top_spenders(spark: SparkSession, folder: str) -> DataFrame:
+def top_spenders(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """The 100 accounts that spent most over all logged days."""
-    logs, first, last = _spanned(spark, folder, "purchase_cash_log")
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log", days=days)
     return money.top_spenders(logs["purchase_cash_log"], first, last)
 
 
-def whale_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+def whale_revenue_share(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Share of revenue from the top one percent of payers over all logged days."""
-    logs, first, last = _spanned(spark, folder, "purchase_cash_log")
+    logs, first, last = _spanned(spark, folder, "purchase_cash_log", days=days)
     return money.whale_revenue_share(logs["purchase_cash_log"], first, last)
 
 
-def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def signup_cohort_retention(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Presence of each signup cohort 1, 3, 7, 14 and 30 days later."""
-    logs, first, last = _spanned(spark, folder, "signup_log")
+    logs, first, last = _spanned(spark, folder, "signup_log", days=days)
     presence = _full(spark, folder, "daily_unique_login")["daily_unique_login"]
     return cohorts.signup_cohort_retention(logs["signup_log"], presence, first, last)
 
 
-def cohort_revenue_ltv(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_revenue_ltv(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Revenue of each signup cohort within 1, 7 and 30 days."""
-    logs, first, last = _spanned(spark, folder, "signup_log")
+    logs, first, last = _spanned(spark, folder, "signup_log", days=days)
     purchases = _full(spark, folder, "purchase_cash_log")["purchase_cash_log"]
     return cohorts.cohort_revenue_ltv(logs["signup_log"], purchases, first, last)
 
@@ -374,34 +376,34 @@ def first_purchase_latency(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.first_purchase_latency(logs["signup_log"], logs["purchase_cash_log"])
 
 
-def effective_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def effective_conversion(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Cohort accounts that created a character, and within a day."""
-    logs, first, last = _spanned(spark, folder, "signup_log")
+    logs, first, last = _spanned(spark, folder, "signup_log", days=days)
     chars = _full(spark, folder, "effective_signup_log")["effective_signup_log"]
     return cohorts.effective_conversion(logs["signup_log"], chars, first, last)
 
 
-def reactivated_users(spark: SparkSession, folder: str) -> DataFrame:
+def reactivated_users(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Accounts back after a week away, per day."""
-    logs, first, last = _spanned(spark, folder, "daily_unique_login")
+    logs, first, last = _spanned(spark, folder, "daily_unique_login", days=days)
     return activity.reactivated_users(spark, logs["daily_unique_login"], first, last)
 
 
-def churned_users(spark: SparkSession, folder: str) -> DataFrame:
+def churned_users(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Accounts last present on each day and away for at least 14 days."""
-    logs, first, last = _spanned(spark, folder, "daily_unique_login")
+    logs, first, last = _spanned(spark, folder, "daily_unique_login", days=days)
     return activity.churned_users(logs["daily_unique_login"], first, last)
 
 
-def presence_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def presence_reconciliation(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Presence table against login log, per day."""
-    logs, first, last = _spanned(spark, folder, "daily_unique_login", "login_log")
+    logs, first, last = _spanned(spark, folder, "daily_unique_login", "login_log", days=days)
     return activity.presence_reconciliation(spark, logs["daily_unique_login"], logs["login_log"], first, last)
 
 
-def login_frequency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def login_frequency_histogram(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Accounts per number of logins, per day."""
-    logs, first, last = _spanned(spark, folder, "login_log")
+    logs, first, last = _spanned(spark, folder, "login_log", days=days)
     return activity.login_frequency_histogram(logs["login_log"], first, last)
 
 
@@ -428,47 +430,47 @@ def session_pairing(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_pairing(logs["login_log"], logs["logout_log"])
 
 
-def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def session_length_histogram(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Sessions per length band and login day."""
-    logs, first, last = _spanned(spark, folder, "login_log")
+    logs, first, last = _spanned(spark, folder, "login_log", days=days)
     pairs = sessions.session_pairing(logs["login_log"], _full(spark, folder, "logout_log")["logout_log"])
     return sessions.session_length_histogram(pairs, first, last)
 
 
-def play_time_by_account(spark: SparkSession, folder: str) -> DataFrame:
+def play_time_by_account(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Logouts and seconds played per account and day."""
-    logs, first, last = _spanned(spark, folder, "logout_log")
+    logs, first, last = _spanned(spark, folder, "logout_log", days=days)
     return sessions.play_time_by_account(logs["logout_log"], first, last)
 
 
-def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_daily_active_users(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Estimated distinct accounts logging in per day."""
-    logs, first, last = _spanned(spark, folder, "login_log")
+    logs, first, last = _spanned(spark, folder, "login_log", days=days)
     return approx.approx_daily_active_users(spark, logs["login_log"], first, last)
 
 
-def approx_rolling_mau(spark: SparkSession, folder: str) -> DataFrame:
+def approx_rolling_mau(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Estimated 30-day active accounts per day."""
-    logs, first, last = _spanned(spark, folder, "daily_unique_login")
+    logs, first, last = _spanned(spark, folder, "daily_unique_login", days=days)
     return approx.approx_rolling_mau(spark, logs["daily_unique_login"], first, last)
 
 
-def approx_signup_devices(spark: SparkSession, folder: str) -> DataFrame:
+def approx_signup_devices(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Estimated distinct devices among signups per day."""
-    logs, first, last = _spanned(spark, folder, "signup_log")
+    logs, first, last = _spanned(spark, folder, "signup_log", days=days)
     return approx.approx_signup_devices(spark, logs["signup_log"], first, last)
 
 
-def approx_play_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_play_time_quantiles(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Approximate play-time quantiles per logout day."""
-    logs, first, last = _spanned(spark, folder, "logout_log")
+    logs, first, last = _spanned(spark, folder, "logout_log", days=days)
     return approx.approx_play_time_quantiles(logs["logout_log"], first, last)
 
 
-def metric_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def metric_anomalies(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Daily statistics more than three standard deviations from their last four weeks."""
     logs = read_logs(spark, folder)
-    first, last = data_span(logs)
+    first, last = days or data_span(logs)
     return anomalies.metric_anomalies(spark, logs, first, last)
 
 
@@ -526,18 +528,18 @@ def payer_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return propensity.payer_propensity(*[logs[n] for n in names], end)
 
 
-def client_version_impact(spark: SparkSession, folder: str) -> DataFrame:
+def client_version_impact(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Accounts, payers and revenue by the client version each account still runs."""
     logins = read_log(spark, folder, "login_log", ["log_idx", "log_time", "account_idx", "client_version"])
     purchases = _full(spark, folder, "purchase_cash_log")["purchase_cash_log"]
-    first, last = data_span({"login_log": logins, "purchase_cash_log": purchases})
+    first, last = days or data_span({"login_log": logins, "purchase_cash_log": purchases})
     return accounts.client_version_impact(logins, purchases, first, last)
 
 
-def monthly_growth_report(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_growth_report(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """New, retained, returned and lost accounts, signups, payers and revenue per month."""
     names = ("daily_unique_login", "signup_log", "purchase_cash_log")
-    logs, first, last = _spanned(spark, folder, *names)
+    logs, first, last = _spanned(spark, folder, *names, days=days)
     return growth.monthly_growth_report(spark, *[logs[n] for n in names], first, last)
 
 
@@ -548,9 +550,9 @@ def purchases_in_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.purchases_in_sessions(*[logs[n] for n in names])
 
 
-def ccu_from_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def ccu_from_sessions(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
     """Average and peak of sessions online at once per day, without the concurrency samples."""
-    logs, first, last = _spanned(spark, folder, "login_log", "logout_log")
+    logs, first, last = _spanned(spark, folder, "login_log", "logout_log", days=days)
     pairs = sessions.session_pairing(logs["login_log"], logs["logout_log"])
     return sessions.ccu_from_sessions(spark, pairs, first, last)
 

@@ -68,3 +68,13 @@ def test_profiles_sort_only_signups(spark, data_dir):
     df = account_profiles(folder_queries._full(spark, os.path.join(data_dir, "sf0.001"), *names))
     assert all("signup" in line for line in re.findall(r"SortAggregate[^\n]*", plan_text(df)))
     assert "HashAggregate" in plan_text(df)
+
+
+def test_given_days_are_reported_without_looking_for_the_range(spark, data_dir, monkeypatch):
+    folder, days = os.path.join(data_dir, "sf0.001"), (dt.date(2026, 2, 3), dt.date(2026, 2, 9))
+    names = ("daily_revenue", "backfill_report", "rolling_active_users", "monetization_daily", "segment_daily_report", "ccu_from_sessions")
+    inside = lambda df: sorted((tuple(r) for r in df.where(df["created_date"].between(*days)).collect()), key=repr)
+    want = {n: inside(getattr(folder_queries, n)(spark, folder)) for n in names}
+    monkeypatch.setattr(folder_queries, "data_span", None)
+    for name in names:
+        assert sorted(map(tuple, getattr(folder_queries, name)(spark, folder, days=days).collect()), key=repr) == want[name], name
