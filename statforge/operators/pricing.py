@@ -104,7 +104,10 @@ def choose_offer_price(offer_log: DataFrame, logs: dict[str, DataFrame], cutoff:
     label = F.coalesce(F.col("bought_time") < ntz(cutoff), F.lit(False)).cast("double")
     train = rows.where(past).select("*", F.log1p(F.col("price").cast("double")).alias("log_price"), label.alias("label"))
     model = LogisticRegression(regParam=1e-4, maxIter=100).fit(assembler.transform(train).select("features", "label"))
-    prices = [F.struct(F.lit(r["price"]).alias("tried"), F.lit(False).alias("real")) for r in rows.where(past).select("price").distinct().collect()]
+    prices = [
+        F.struct(F.lit(r["price"]).alias("tried"), F.lit(False).alias("real"))
+        for r in rows.where(past).select("price").distinct().collect()
+    ]
     as_shown = F.struct(F.col("price").alias("tried"), F.lit(True).alias("real"))
     asked = rows.where(shown).select("*", F.inline(F.array(as_shown, *prices)))
     asked = asked.withColumn("log_price", F.log1p(F.col("tried").cast("double")))
