@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statforge.llm.components import connected_components
+from statforge.llm.components import connected_components, with_group_value
 
 #: Words to a shingle, and the most bits in which linked fingerprints differ.
 SHINGLE_WORDS = 4
@@ -168,8 +168,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     placed = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(smallest, "component").select("fingerprint", "component_id")
+    named = with_group_value(placed.checkpoint(), "component", F.min("first_id").alias("component_id"))
+    named = named.select("fingerprint", "component_id")
     return printed.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
