@@ -1,7 +1,7 @@
 """Structured Streaming jobs over logs that arrive as files.
 
 Every job reads its log as a file stream with the declared schema, keeps a
-checkpoint (offsets and aggregation state) at ``checkpoint_path`` so that a
+checkpoint (offsets and any aggregation state) at ``checkpoint_path`` so that a
 stopped job restarts where it left off, and writes each micro-batch with an
 idempotent merge (:mod:`statforge.streaming.sinks`), so a batch that runs
 again after a failure changes nothing. No watermark is set: rows are never
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from statforge.functions.days import day_of
 from statforge.schemas import LOG_SCHEMAS
 from statforge.sources.logs import MissingColumnError
-from statforge.streaming.sinks import append_unseen, merge_by_key
+from statforge.streaming.sinks import append_unseen, combine_by_key, merge_by_key
 
 
 def log_stream(
@@ -102,23 +102,21 @@ def stream_daily_active(
 ) -> DataFrame:
     """Distinct accounts and login rows per day, from the login stream.
 
-    Streaming aggregations cannot count distinct values, so the state holds
-    one row per (day, account) with its login count; the sink stores those
-    pairs by day, and the day's totals are a plain aggregate over them.
+    The sink stores one row per day and account with its login count, and a
+    batch adds its own counts to the days it touches, so the stream keeps no
+    state. The day's totals are a plain aggregate over the sink. Sink and
+    checkpoint belong together: to start anew, give both a new folder.
     """
     rows = log_stream(spark, source_path, "login_log", ["log_time", "account_idx"], max_files_per_trigger)
-    pairs = (
-        rows.where(F.col("log_time").isNotNull())
-        .groupBy(day_of("log_time").alias("created_date"), "account_idx")
-        .agg(F.count(F.lit(1)).alias("logins"))
-    )
+    rows = rows.where(F.col("log_time").isNotNull()).select(day_of("log_time").alias("created_date"), "account_idx")
+    keys = ["created_date", "account_idx"]
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.persist()
-        merge_by_key(batch.sparkSession, batch, sink_path, ["created_date", "account_idx"], "created_date")
-        batch.unpersist()
+    def write(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("logins")).persist()
+        combine_by_key(batch.sparkSession, counts, epoch, sink_path, keys, [F.sum("logins").alias("logins")], "created_date")
+        counts.unpersist()
 
-    run(pairs, write, checkpoint_path)
+    run(rows, write, checkpoint_path, output_mode="append")
     return spark.read.parquet(sink_path).groupBy("created_date").agg(
         F.count_distinct("account_idx").alias("accounts"), F.sum("logins").alias("logins")
     )
