@@ -7,7 +7,7 @@ import re
 import zlib
 from collections import Counter
 
-from statforge.llm.spelling import count_words, group_variants, signatures
+from statforge.llm.spelling import count_words, group_variants, near_words, signatures
 
 COLUMNS = "doc_id long, text string, word string, n string, key string"
 
@@ -82,3 +82,10 @@ def test_no_texts_and_no_pairs(spark):
     assert group_variants(count_words(none)).count() == 0
     alone = group_variants(spark.createDataFrame([("solitary", 9)], "word string, n long")).collect()
     assert [tuple(r) for r in alone] == [("solitary", None, "solitary", 9, 0, None)]
+
+
+def test_keys_of_a_stored_table_are_not_broadcast(spark, workdir):
+    spark.createDataFrame([("reading", 9), ("readin", 5)], "word string, n long").write.parquet(f"{workdir}/words")
+    near = near_words(spark.read.parquet(f"{workdir}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, near.collect())) == [("readin", "reading", 9), ("reading", "readin", 5)]
