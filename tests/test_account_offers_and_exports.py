@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 from statforge.operators.shared_play import shared_account_play
 from statforge.plans.folder_queries import account_export_job, choose_offer_price_job
@@ -68,3 +69,14 @@ def test_shared_play_counts_each_moment_once(spark):
     ]
     found = shared_account_play(spark.createDataFrame(rows, "account_idx long, device_key string, start timestamp_ntz, end timestamp_ntz"))
     assert sorted(map(tuple, found.collect())) == [(1, 3, at(2), 5400), (3, 2, at(23, 59, 59), 2), (4, 2, at(2), 1200)]
+
+
+def test_shared_play_moves_its_pieces_once(spark):
+    at = lambda h: dt.datetime(2024, 5, 1, h)
+    rows = [(1, "a", at(1), at(4)), (1, "b", at(2), at(3))]
+    # Sessions stored several times count once.
+    sessions = spark.createDataFrame(rows * 3, "account_idx long, device_key string, start timestamp_ntz, end timestamp_ntz")
+    found = shared_account_play(sessions)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(account_idx#\d+L?, hour", plan)) == 1
+    assert [tuple(r) for r in found.collect()] == [(1, 2, at(2), 3600)]
