@@ -7,7 +7,11 @@ import json
 import os
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from statforge.operators.shared_play import shared_account_play
+from statforge.plans import jobs
 from statforge.plans.folder_queries import account_export_job, choose_offer_price_job
 
 CUTOFF = dt.datetime(2026, 3, 1)
@@ -58,6 +62,17 @@ def test_exported_records_can_be_read_back(spark, workdir):
     assert {r.account_idx for r in account_export_job(spark, workdir, [8], f"{workdir}/one").collect()} == {8}
 
 
+def test_an_export_that_fails_leaves_no_folder(spark, workdir):
+    rows = spark.createDataFrame([(1, 7), (2, 8)], "log_idx long, account_idx long").withColumn("log_time", F.lit(None).cast("timestamp_ntz"))
+    broken = rows.withColumn("device_key", F.when(F.col("account_idx") == 8, F.raise_error(F.lit("unreadable"))).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        jobs.account_export_job(spark, {"signup_log": broken}, f"{workdir}/export")
+    assert os.listdir(workdir) == []
+    jobs.account_export_job(spark, {"signup_log": rows}, f"{workdir}/export")
+    with pytest.raises(FileExistsError):
+        jobs.account_export_job(spark, {"signup_log": rows}, f"{workdir}/export")
+
+
 def test_shared_play_counts_each_moment_once(spark):
     at = lambda h, m=0, s=0, day=1: dt.datetime(2024, 5, day, h, m, s)
     rows = [
