@@ -10,15 +10,16 @@ purchase row in the seven days from its signup time.
 A logistic regression (Spark ML) is trained on the accounts whose seven
 days are all in the data and scores the accounts that signed up in the
 last seven days. The rows of the four logs are unioned and joined to the
-signup times once, on the account, and filtered to the account's own
-window; adaptive execution splits the join partition of an account with
-very many rows, and the per-account aggregate reuses the join's partitioning. The training rows are
+signup times once, on the account and the week, and filtered to the account's own
+window; so an account with very many rows is spread over as many tasks as it has
+weeks, and only its sums meet in one. The training rows are
 checkpointed to the shared folder before the optimizer's passes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -59,14 +60,16 @@ def early_behaviour(
             (sec if sec is not None else F.lit(None)).cast("long").alias("sec"),
         )
 
-    # The four logs meet the signup times in one join on the account; the
-    # per-account aggregate after it keeps the join's partitioning.
+    # The days that count for an account lie in the week of its signup and the next one.
+    week = lambda t: F.floor(F.unix_date(F.col(t).cast("date")) / F.lit(LABEL_DAYS))
+    weeks = F.explode(F.array(week("signup_time"), week("signup_time") + F.lit(1)))
     rows = (
         events(login_log, "log_time", "login")
         .unionByName(events(logout_log, "log_time", "logout", F.col("play_time_sec")))
         .unionByName(events(effective_signup_log, "create_time", "character"))
         .unionByName(events(purchase_cash_log, "log_time", "purchase"))
-        .join(signups, "account_idx")
+        .withColumn("week", week("t"))
+        .join(signups.withColumn("week", weeks), ["account_idx", "week"])
         .where(_within("t", 0, LABEL_DAYS))
     )
     early = _within("t", 0, EARLY_DAYS)
@@ -75,7 +78,7 @@ def early_behaviour(
     login = early & (F.col("kind") == "login")
     per_account = rows.groupBy("account_idx").agg(
         F.count_if(login).alias("logins_early"),
-        (F.count_distinct(F.when(login, since)) - F.lit(1)).alias("days_back"),
+        (reduce(Column.__add__, (F.coalesce(F.max((login & (since == day)).cast("int")), F.lit(0)) for day in range(EARLY_DAYS))) - F.lit(1)).alias("days_back"),
         (F.sum(F.when(early & (F.col("kind") == "logout"), F.col("sec"))) / F.lit(3600.0)).alias("play_hours_early"),
         F.count_if(early & (F.col("kind") == "character")).alias("characters_early"),
         F.max(F.when(F.col("kind") == "purchase", F.lit(1.0))).alias("label"),

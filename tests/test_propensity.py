@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -63,3 +64,15 @@ def test_query_scores_the_newest_accounts(spark, data_dir):
     assert rows and len(rows) == len({r.account_idx for r in rows})
     assert all(end - dt.timedelta(days=7) < r.signup_time < end for r in rows)
     assert all(0.0 <= r.purchase_chance <= 1.0 for r in rows)
+
+
+def test_rows_of_an_account_are_dealt_out_by_week(spark):
+    time = dt.datetime(2024, 5, 1)
+    one = lambda names: spark.createDataFrame([(7, time, 60)], f"account_idx long, {names}")
+    log, made = one("log_time timestamp_ntz, play_time_sec int"), one("create_time timestamp_ntz, n int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = propensity.early_behaviour(log, log, log, made, log)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"Exchange hashpartitioning\(account_idx#\d+L?, week", plan)
